@@ -152,3 +152,25 @@ def model_meter_monthly_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_meter_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group: the factor scaling modelled onto metered load, and their correlation."""
     return ld.scaling(_typical(spark, data_dir))
+
+
+def coverage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ZIP: homes against residential meters and against matched footprints."""
+    from parcel_energy.operators.matching import homes as home_rows
+    from parcel_energy.plans.appraisal import summary_frame
+    from parcel_energy.plans.spatial import footprint_matching_frame
+
+    homes = home_rows(summary_frame(spark, data_dir)).where(F.col("situs_zip").isNotNull())
+    per_zip = homes.groupBy("situs_zip").agg(
+        F.count(F.lit(1)).alias("homes"),
+        F.count_if(F.col("yr_built") > 2020).cast("bigint").alias("recent_homes"))
+    groups = (_series(spark, data_dir).where(F.col("service_class") == ld.SINGLE_FAMILY_CLASS)
+              .groupBy("spid").agg(F.max("zip").alias("situs_zip"), F.max("meter_count").alias("meter_count")))
+    meters_per_zip = groups.groupBy("situs_zip").agg(F.sum("meter_count").cast("bigint").alias("meters"))
+    matches = (footprint_matching_frame(spark, data_dir).groupBy("situs_zip")
+               .agg(F.count(F.lit(1)).alias("footprint_matches")))
+    joined = per_zip.join(meters_per_zip, "situs_zip", "left").join(matches, "situs_zip", "left")
+    fm = F.coalesce(F.col("footprint_matches"), F.lit(0)).cast("bigint")
+    return joined.select("situs_zip", "homes", "recent_homes", "meters",
+                         (F.col("homes") - F.col("meters")).alias("homes_minus_meters"),
+                         fm.alias("footprint_matches"), (fm / F.col("homes")).alias("match_share"))
