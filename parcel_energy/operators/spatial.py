@@ -172,7 +172,7 @@ def stable_assignment(fractions: DataFrame, checkpoint_every: int = 4) -> DataFr
             chosen = chosen.checkpoint()
     if chosen is None:
         return fractions.limit(0)
-    return chosen.drop("_rank")
+    return chosen.select(*fractions.columns)
 
 
 def region_join(shapes: DataFrame, regions: DataFrame, shape_cols: list[str], cell: float | None = None) -> DataFrame:
