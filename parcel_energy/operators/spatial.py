@@ -124,11 +124,20 @@ def best_parcel_per_building(fractions: DataFrame) -> DataFrame:
                 columns=fractions.columns)
 
 
-def best_building_per_parcel(best_parcels: DataFrame, single_family: DataFrame) -> DataFrame:
-    """Per single-family parcel the footprint lying most within it, among those assigned to it."""
+def best_building_per_parcel(best_parcels: DataFrame, single_family: DataFrame,
+                             rank_by: str = "fraction") -> DataFrame:
+    """Per single-family parcel one footprint among those assigned to it.
+
+    ``rank_by='fraction'`` keeps the footprint lying most within the parcel
+    (a shed wholly inside beats a house 90% inside); ``rank_by='area'`` keeps
+    the largest footprint, so the house wins.
+    """
     kept = best_parcels.join(single_family.select("prop_id").distinct(), "prop_id", "left_semi")
-    return top1(kept, ["prop_id"], [(_rounded(), False), (F.col("element_type"), True),
-                                    (F.col("osmid"), True)], columns=best_parcels.columns)
+    first = (_rounded(), False) if rank_by == "fraction" else (F.col("footprint_area"), False)
+    if rank_by not in ("fraction", "area"):
+        raise ValueError("rank_by must be 'fraction' or 'area'")
+    return top1(kept, ["prop_id"], [first, (F.col("element_type"), True), (F.col("osmid"), True)],
+                columns=best_parcels.columns)
 
 
 def stage_counts(stage: str, df: DataFrame) -> DataFrame:

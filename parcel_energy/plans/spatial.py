@@ -116,6 +116,12 @@ def best_building_per_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
                                        _single_family(spark, data_dir))
 
 
+def best_building_per_parcel_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per single-family parcel, the largest footprint among those assigned to it."""
+    return sp.best_building_per_parcel(best_parcel_per_building(spark, data_dir),
+                                       _single_family(spark, data_dir), rank_by="area")
+
+
 def footprint_matching_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched footprints per single-family parcel (staged once per application)."""
     def build() -> DataFrame:

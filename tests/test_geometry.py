@@ -113,3 +113,12 @@ def test_stable_assignment_moves_loser_to_next_best(spark):
                                      "footprint_area double, overlap_fraction double")
     got = {(r.prop_id, r.osmid) for r in sp.stable_assignment(fr).collect()}
     assert got == {(2, 11), (1, 10)}
+
+
+def test_shed_beats_house_unless_ranked_by_area(spark):
+    rows = [(1, "way", 1, 90.0, 100.0, 0.9), (1, "way", 2, 4.0, 4.0, 1.0)]
+    best = spark.createDataFrame(rows, "prop_id bigint, element_type string, osmid bigint, overlap_area double, "
+                                       "footprint_area double, overlap_fraction double")
+    homes = spark.createDataFrame([(1,)], "prop_id bigint")
+    assert sp.best_building_per_parcel(best, homes).first().osmid == 2
+    assert sp.best_building_per_parcel(best, homes, rank_by="area").first().osmid == 1
