@@ -167,6 +167,113 @@ GROUP BY spid, ts HAVING count(*) > 1
 """
 
 
+
+def _typed(text: str, name: str, sql_type: str) -> str:
+    """Typed value of a cut field, with the '00-' repair of value fields."""
+    if sql_type == "VARCHAR":
+        return text
+    if "_val" in name:
+        text = f"replace({text}, '00-', '')"
+    if sql_type in ("SMALLINT", "INTEGER", "BIGINT"):
+        return _int(text, sql_type)
+    if sql_type == "DOUBLE":
+        return (f"CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+                f"THEN TRY_CAST({text} AS DOUBLE) END")
+    return (f"CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            f"THEN TRY_CAST({text} AS {sql_type}) END")
+
+
+def _layout_parse(file_name: str, table: str, fields: list[tuple[str, str]]) -> str:
+    """Rows of one export cut by the layout table, with the wanted fields typed."""
+    cuts = ", ".join(f"max(txt) FILTER (WHERE field_name = '{n}') AS {n}" for n, _ in fields)
+    typed = ", ".join(f"{_typed(n, n, t)} AS {n}" for n, t in fields)
+    return f"""(WITH l AS (SELECT row_number() OVER () AS rid, line FROM {table}),
+  f AS (SELECT l.rid, l.line, a.field_name,
+               {_cut('a.start_pos', 'a.end_pos - a.start_pos + 1', 'l.line')} AS txt
+        FROM l JOIN appraisal_layout a ON a.file_name = '{file_name}'),
+  c AS (SELECT rid, any_value(line) AS line, {cuts} FROM f GROUP BY rid)
+  SELECT line, {typed} FROM c)"""
+
+
+_PROPERTY_FIELDS = [("prop_id", "BIGINT"), ("prop_val_yr", "SMALLINT")] + [
+    (c, "VARCHAR") for c in ["situs_num", "situs_street_prefx", "situs_street", "situs_street_suffix",
+                             "situs_unit", "situs_city", "situs_zip", "abs_subdv_cd", "hood_cd", "block",
+                             "en_exempt", "pc_exempt", "so_exempt", "eco_exempt"]] + [
+    ("land_acres", "DECIMAL(20,4)")] + [
+    (c, "DOUBLE") for c in ["appraised_val", "land_hstd_val", "land_non_hstd_val", "imprv_hstd_val",
+                            "imprv_non_hstd_val", "market_value", "ten_percent_cap", "assessed_val"]]
+_BUILDING_FIELDS = [("prop_id", "BIGINT"), ("prop_val_yr", "SMALLINT"), ("imprv_id", "BIGINT"),
+                    ("imprv_type_desc", "VARCHAR"), ("imprv_state_cd", "VARCHAR"), ("imprv_homesite", "VARCHAR"),
+                    ("imprv_val", "DOUBLE"), ("imprv_homesite_pct", "DECIMAL(13,4)")]
+_ATTRIBUTE_FIELDS = [("prop_id", "BIGINT"), ("prop_val_yr", "SMALLINT"), ("imprv_id", "BIGINT"),
+                     ("imprv_det_id", "BIGINT"), ("imprv_attr_desc", "VARCHAR"), ("imprv_attr_cd", "VARCHAR")]
+_ATTRS = [("Foundation", "foundation"), ("Grade Factor", "grade_factor"), ("Roof Covering", "roof_covering"),
+          ("Roof Style", "roof_style"), ("Shape Factor", "shape_factor"), ("Ceiling Factor", "ceiling_factor")]
+
+SINGLE_FAMILY_SUMMARY_SQL = f"""
+WITH p0 AS (SELECT * FROM {_layout_parse('PROP', 'property_lines', _PROPERTY_FIELDS)} WHERE prop_val_yr = 2023),
+i0 AS (SELECT * FROM {_layout_parse('IMP_INFO', 'improvement_lines', _BUILDING_FIELDS)}
+       WHERE prop_val_yr = 2023 AND imprv_type_desc = '1 FAM DWELLING'),
+a0 AS (SELECT * FROM {_layout_parse('IMP_ATR', 'attribute_lines', _ATTRIBUTE_FIELDS)} WHERE prop_val_yr = 2023),
+d0 AS (SELECT * FROM ({INGEST_DETAILS_SQL}) WHERE prop_val_yr = 2023),
+k AS (SELECT prop_id FROM p0 INTERSECT SELECT prop_id FROM i0),
+b AS (SELECT DISTINCT imprv_id FROM i0),
+p AS (SELECT * FROM p0 WHERE prop_id IN (SELECT prop_id FROM k)),
+i AS (SELECT * FROM i0 WHERE prop_id IN (SELECT prop_id FROM k) AND imprv_id IS NOT NULL),
+d AS (SELECT * FROM d0 WHERE prop_id IN (SELECT prop_id FROM k) AND imprv_id IN (SELECT imprv_id FROM b)),
+a AS (SELECT * FROM a0 WHERE prop_id IN (SELECT prop_id FROM k) AND imprv_id IN (SELECT imprv_id FROM b)),
+fl AS (SELECT imprv_id,
+        sum(CASE WHEN imprv_det_type_cd = '1ST' THEN coalesce(imprv_det_area, 0) ELSE 0 END)::BIGINT AS area_1st,
+        sum(CASE WHEN imprv_det_type_cd = '2ND' THEN coalesce(imprv_det_area, 0) ELSE 0 END)::BIGINT AS area_2nd,
+        sum(CASE WHEN imprv_det_type_cd = '3RD' THEN coalesce(imprv_det_area, 0) ELSE 0 END)::BIGINT AS area_3rd,
+        sum(CASE WHEN imprv_det_type_cd = '4TH' THEN coalesce(imprv_det_area, 0) ELSE 0 END)::BIGINT AS area_4th,
+        sum(CASE WHEN imprv_det_type_cd = '5TH' THEN coalesce(imprv_det_area, 0) ELSE 0 END)::BIGINT AS area_5th,
+        sum(CASE WHEN imprv_det_type_cd = 'ADDL' THEN coalesce(imprv_det_area, 0) ELSE 0 END)::BIGINT AS area_addl,
+        sum(CASE WHEN imprv_det_type_cd = '095' THEN coalesce(imprv_det_area, 0) ELSE 0 END)::BIGINT AS area_hvac,
+        min(yr_built) AS yr_built
+      FROM d WHERE imprv_det_type_cd IN ('1ST','2ND','3RD','4TH','5TH','ADDL','095') GROUP BY imprv_id),
+floors AS (SELECT *,
+       ((area_1st > 0)::INT + (area_2nd > 0)::INT + (area_3rd > 0)::INT + (area_4th > 0)::INT
+        + (area_5th > 0)::INT + (area_addl > 0)::INT) AS num_floors,
+       CASE WHEN area_addl <> 0 THEN 'ADDL' WHEN area_5th <> 0 THEN '5TH' WHEN area_4th <> 0 THEN '4TH'
+            WHEN area_3rd <> 0 THEN '3RD' WHEN area_2nd <> 0 THEN '2ND' WHEN area_1st <> 0 THEN '1ST' END
+         AS highest_floor,
+       (area_1st + area_2nd + area_3rd + area_4th + area_5th + area_addl)::BIGINT AS main_area
+      FROM fl),
+single AS (SELECT imprv_det_id, imprv_attr_desc, max(imprv_attr_cd) AS cd FROM a
+           GROUP BY prop_id, prop_val_yr, imprv_id, imprv_det_id, imprv_attr_desc HAVING count(*) = 1),
+piv AS (SELECT imprv_det_id, max(cd) FILTER (WHERE imprv_attr_desc = 'Floor Factor') AS floor,
+        {", ".join(f"max(cd) FILTER (WHERE imprv_attr_desc = '{a}') AS {c}" for a, c in _ATTRS)}
+        FROM single GROUP BY imprv_det_id),
+per_detail AS (SELECT piv.*, dd.imprv_id, dd.imprv_det_area,
+               list_position(['1ST','2ND','3RD','4TH','5TH'], floor) AS floor_rank
+               FROM piv JOIN d dd USING (imprv_det_id) WHERE floor IN ('1ST','2ND','3RD','4TH','5TH')),
+per_floor AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY imprv_id, floor_rank
+              ORDER BY imprv_det_area DESC NULLS LAST, imprv_det_id) AS rn FROM per_detail) WHERE rn = 1),
+attrs AS (SELECT imprv_id,
+          {", ".join(f"arg_min({c}, floor_rank) FILTER (WHERE {c} IS NOT NULL) AS {c}" for _, c in _ATTRS)}
+          FROM per_floor GROUP BY imprv_id),
+bldg AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY imprv_id ORDER BY line DESC) AS rn FROM i)
+         WHERE rn = 1),
+scored AS (SELECT bldg.imprv_id, bldg.prop_id, bldg.imprv_val, bldg.imprv_state_cd, bldg.imprv_homesite,
+                  bldg.imprv_homesite_pct, floors.* EXCLUDE (imprv_id)
+           FROM bldg LEFT JOIN floors USING (imprv_id)),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY prop_id
+         ORDER BY main_area DESC NULLS LAST, imprv_id) AS rn FROM scored) WHERE rn = 1),
+props AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY prop_id ORDER BY line DESC) AS rn FROM p)
+          WHERE rn = 1)
+SELECT best.prop_id, best.imprv_id, props.prop_val_yr, props.situs_num, props.situs_street_prefx,
+       props.situs_street, props.situs_street_suffix, props.situs_unit, props.situs_city, props.situs_zip,
+       props.appraised_val, best.area_1st, best.area_2nd, best.area_3rd, best.area_4th, best.area_5th,
+       best.area_addl, best.area_hvac, best.num_floors, best.highest_floor, best.main_area, best.yr_built,
+       {", ".join(f"attrs.{c}" for _, c in _ATTRS)},
+       props.land_acres, best.imprv_val, best.imprv_state_cd, props.abs_subdv_cd, props.hood_cd, props.block,
+       props.land_hstd_val, props.land_non_hstd_val, props.imprv_hstd_val, props.imprv_non_hstd_val,
+       props.market_value, props.ten_percent_cap, props.assessed_val, best.imprv_homesite,
+       best.imprv_homesite_pct, props.en_exempt, props.pc_exempt, props.so_exempt, props.eco_exempt
+FROM best LEFT JOIN attrs USING (imprv_id) JOIN props USING (prop_id)
+"""
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -180,4 +287,5 @@ def oracle_queries() -> dict[str, str]:
         "meter_duplicate_hours": METER_DUPLICATE_HOURS_SQL,
         "archetype_catalogue_select": ARCHETYPE_CATALOGUE_SELECT_SQL,
         "catalogue_area_histogram": CATALOGUE_AREA_HISTOGRAM_SQL,
+        "single_family_summary": SINGLE_FAMILY_SUMMARY_SQL,
     }
