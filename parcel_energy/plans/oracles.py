@@ -274,6 +274,62 @@ SELECT best.prop_id, best.imprv_id, props.prop_val_yr, props.situs_num, props.si
 FROM best LEFT JOIN attrs USING (imprv_id) JOIN props USING (prop_id)
 """
 
+# Tier rules stated as join predicates: the keys each tier compares.
+_TIER_KEYS = {1: ['vintage', 'stories', 'area_bin', 'foundation_type', 'roof_material'], 2: ['vintage', 'stories', 'area_bin', 'roof_material'], 3: ['vintage', 'stories', 'area_bin', 'foundation_type'], 4: ['vintage', 'stories', 'area_bin'], 5: ['vintage', 'area_bin'], 6: ['vintage']}
+
+
+def _tier_condition(t: int) -> str:
+    return " AND ".join(f"h.{k} = c.{k}" for k in _TIER_KEYS[t])
+
+
+_HOME_KEYS_SQL = f"""
+WITH s AS ({SINGLE_FAMILY_SUMMARY_SQL}),
+h AS (SELECT * FROM s WHERE yr_built IS NULL OR yr_built <> 0)
+SELECT prop_id, situs_zip,
+  CASE WHEN yr_built IS NULL THEN NULL WHEN yr_built < 1940 THEN '<1940' WHEN yr_built >= 2010 THEN '2010s'
+       ELSE (floor(yr_built / 10) * 10)::BIGINT::VARCHAR || 's' END AS vintage,
+  num_floors AS stories,
+  CASE WHEN main_area IS NULL THEN NULL WHEN main_area < 500 THEN '0-499'
+       WHEN main_area < 1000 THEN (floor(main_area / 250) * 250)::BIGINT::VARCHAR || '-'
+                                  || (floor(main_area / 250) * 250 + 249)::BIGINT::VARCHAR
+       WHEN main_area < 3000 THEN (floor(main_area / 500) * 500)::BIGINT::VARCHAR || '-'
+                                  || (floor(main_area / 500) * 500 + 499)::BIGINT::VARCHAR
+       WHEN main_area < 6000 THEN '3000-3999' ELSE '4000+' END AS area_bin,
+  CASE foundation WHEN 'SLAB' THEN 'Slab' WHEN 'PIER AND B' THEN 'Ambient' WHEN 'WOOD POST' THEN 'Ambient' END
+    AS foundation_type,
+  CASE roof_covering WHEN 'COMPOSITIO' THEN 'Composition Shingles' WHEN 'WOOD SHING' THEN 'Wood Shingles'
+       WHEN 'METAL' THEN 'Metal, Dark' WHEN 'TILE' THEN 'Tile, all' END AS roof_material
+FROM h
+"""
+
+_BRUTE_FORCE_MATCH_SQL = f"""
+WITH h AS ({_HOME_KEYS_SQL}),
+c AS (SELECT bldg_id, vintage, TRY_CAST(geometry_stories AS INTEGER) AS stories, geometry_floor_area AS area_bin,
+             geometry_foundation_type AS foundation_type, roof_material FROM ({ARCHETYPE_CATALOGUE_SELECT_SQL})),
+n AS (SELECT h.prop_id,
+        {", ".join(f"count(c.bldg_id) FILTER (WHERE {_tier_condition(t)}) AS n{t}" for t in range(1, 7))},
+        {", ".join(f"list(c.bldg_id ORDER BY c.bldg_id) FILTER (WHERE {_tier_condition(t)}) AS l{t}"
+                   for t in range(1, 7))}
+      FROM h LEFT JOIN c ON h.vintage = c.vintage GROUP BY h.prop_id),
+m AS (SELECT h.prop_id, h.situs_zip,
+        CASE {" ".join(f"WHEN n{t} > 0 THEN {t}" for t in range(1, 7))} END AS tier,
+        CASE {" ".join(f"WHEN n{t} > 0 THEN n{t}" for t in range(1, 7))} ELSE 0 END AS candidates,
+        CASE {" ".join(f"WHEN n{t} > 0 THEN l{t}" for t in range(1, 7))} END AS ids
+      FROM h JOIN n USING (prop_id))
+"""
+
+TIERED_MATCH_SQL = _BRUTE_FORCE_MATCH_SQL + """
+SELECT prop_id, situs_zip, tier::INTEGER AS tier, candidates::BIGINT AS candidates FROM m
+"""
+
+SEEDED_PICK_SQL = _BRUTE_FORCE_MATCH_SQL + """
+SELECT prop_id, situs_zip, tier::INTEGER AS tier, candidates::BIGINT AS candidates,
+       CASE WHEN candidates > 0 THEN
+         ids[(('0x' || substr(md5('2024:' || prop_id::VARCHAR), 1, 15))::BIGINT % candidates + 1)::BIGINT] END
+         AS bldg_id
+FROM m
+"""
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -288,4 +344,6 @@ def oracle_queries() -> dict[str, str]:
         "archetype_catalogue_select": ARCHETYPE_CATALOGUE_SELECT_SQL,
         "catalogue_area_histogram": CATALOGUE_AREA_HISTOGRAM_SQL,
         "single_family_summary": SINGLE_FAMILY_SUMMARY_SQL,
+        "tiered_match": TIERED_MATCH_SQL,
+        "seeded_pick": SEEDED_PICK_SQL,
     }
