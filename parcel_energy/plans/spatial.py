@@ -22,8 +22,9 @@ PARCEL_COLUMNS = ["objectid", "prop_id", "situs_zip", "geometry", "xmin", "ymin"
 
 
 def _parsed_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_table(spark, data_dir, "parcels")
-    return raw.select("*", gio.geojson_geometry(F.col("geometry")).alias("_shape"))
+    """Raw parcels with their parsed shape in ``_shape`` (null when unusable), staged once."""
+    return staged(spark, data_dir, "parcels_parsed", lambda: read_table(spark, data_dir, "parcels").select(
+        "*", gio.geojson_geometry(F.col("geometry")).alias("_shape")))
 
 
 def parcel_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
