@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB that states what several jobs return.
+"""Independent DuckDB SQL that states what several jobs return.
 
 Each constant is an independent restatement, in plain SQL over the raw tables
 (registered as views under their table names), of a job's result.  The test
