@@ -208,3 +208,19 @@ def test_meter_revisions_and_fall_back_hour(spark):
     fb = series[dt.datetime(2018, 11, 4, 1)]
     assert (fb.kwh, fb.readings, fb.meter_count, fb.service_class) == (3.0, 2, 2527, "single family")
     assert meters.quarantined(raw).count() == 2
+
+
+def test_property_upsert_idempotent_and_order_free(spark):
+    from parcel_energy.operators.upsert import merge_latest
+    schema = "prop_id bigint, prop_val_yr smallint, situs_zip string, _line string"
+    a = spark.createDataFrame([(1, 2022, "70000", "a"), (2, None, "70001", "b")], schema)
+    b = spark.createDataFrame([(1, 2023, "70001", "c"), (1, 2023, "70002", "d"), (2, 2022, "70000", "e")], schema)
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    ab = merge_latest(merge_latest(None, a), b)
+    ba = merge_latest(merge_latest(None, b), a)
+    again = merge_latest(ab, b)
+    assert rows(ab) == rows(ba) == rows(again)
+    assert rows(ab) == [(1, 2023, "70002", "d"), (2, 2022, "70000", "e")]
