@@ -330,6 +330,296 @@ SELECT prop_id, situs_zip, tier::INTEGER AS tier, candidates::BIGINT AS candidat
 FROM m
 """
 
+_HOMES_SQL = f"SELECT * FROM ({SINGLE_FAMILY_SUMMARY_SQL}) WHERE yr_built IS NULL OR yr_built <> 0"
+
+MATCH_CANDIDATES_SQL = _BRUTE_FORCE_MATCH_SQL + """
+SELECT prop_id, tier::INTEGER AS tier, unnest(ids) AS bldg_id FROM m WHERE candidates > 0
+"""
+
+MATCH_COUNTS_SQL = _BRUTE_FORCE_MATCH_SQL + """
+SELECT situs_zip, candidates::BIGINT AS candidates, count(*) AS homes FROM m GROUP BY situs_zip, candidates
+"""
+
+UNMATCHED_HOMES_SQL = _BRUTE_FORCE_MATCH_SQL + f"""
+SELECT m.prop_id, s.situs_zip, s.yr_built, s.main_area, s.num_floors,
+       h.vintage, h.stories, h.area_bin, h.foundation_type, h.roof_material
+FROM m JOIN h ON m.prop_id = h.prop_id JOIN ({_HOMES_SQL}) s ON s.prop_id = m.prop_id
+WHERE m.candidates = 0
+"""
+
+VINTAGE_COUNTS_SQL = f"""
+SELECT situs_zip, vintage, count(*) AS homes,
+       row_number() OVER (PARTITION BY situs_zip ORDER BY vintage)::INTEGER AS position
+FROM ({_HOME_KEYS_SQL}) WHERE vintage IS NOT NULL GROUP BY situs_zip, vintage
+"""
+
+_CATALOGUE_KEYS_SQL = f"""
+SELECT bldg_id, vintage, TRY_CAST(geometry_stories AS INTEGER) AS stories, geometry_floor_area AS area_bin,
+       geometry_foundation_type AS foundation_type, roof_material FROM ({ARCHETYPE_CATALOGUE_SELECT_SQL})"""
+
+_KEY_NAMES = ["vintage", "stories", "area_bin", "foundation_type", "roof_material"]
+
+
+def _stacked_keys(source: str) -> str:
+    return " UNION ALL ".join(f"SELECT '{k}' AS key_name, {k}::VARCHAR AS value FROM ({source})" for k in _KEY_NAMES)
+
+
+VOCABULARY_GAPS_SQL = f"""
+WITH hv AS ({_stacked_keys(_HOME_KEYS_SQL)}), cv AS ({_stacked_keys(_CATALOGUE_KEYS_SQL)})
+SELECT key_name, value, count(*) AS homes FROM hv
+WHERE value IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM cv WHERE cv.key_name = hv.key_name AND cv.value = hv.value)
+GROUP BY key_name, value
+"""
+
+# Catalogue inputs compared among a home's candidates: every column but the id and outputs.
+_ARCHETYPE_INPUTS = ["in_sqft", "in_vintage", "in_geometry_stories", "in_geometry_floor_area",
+                     "in_geometry_foundation_type", "in_geometry_building_type_height", "in_city", "in_has_pv",
+                     "in_cooling_setpoint", "in_federal_poverty_level", "in_income", "in_roof_material",
+                     "weight", "state"]
+
+VARYING_COLUMNS_SQL = f"""
+WITH mc AS ({MATCH_CANDIDATES_SQL}),
+j AS (SELECT mc.prop_id, a.* FROM mc JOIN archetypes a ON a.bldg_id = mc.bldg_id),
+multi AS (SELECT prop_id FROM mc GROUP BY prop_id HAVING count(*) >= 2),
+u AS ({" UNION ALL ".join(f"SELECT prop_id, '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values FROM j GROUP BY prop_id" for c in _ARCHETYPE_INPUTS)})
+SELECT prop_id, column_name, distinct_values FROM u
+WHERE distinct_values >= 2 AND prop_id IN (SELECT prop_id FROM multi)
+"""
+
+
+def _equal_width(values_sql: str, bins: int, count_name: str) -> str:
+    """Equal-width histogram of column ``x`` of ``values_sql``."""
+    return f"""
+WITH v AS (SELECT x::DOUBLE AS x FROM ({values_sql}) WHERE x IS NOT NULL),
+e AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v),
+b AS (SELECT least(greatest(floor((x - lo) / ((hi - lo) / {bins}))::BIGINT + 1, 1), {bins}) AS bin FROM v, e),
+g AS (SELECT k AS bin FROM range(1, {bins + 1}) r(k))
+SELECT g.bin::INTEGER AS bin, e.lo + (g.bin - 1) * ((e.hi - e.lo) / {bins}) AS bin_start,
+       e.lo + g.bin * ((e.hi - e.lo) / {bins}) AS bin_end, count(b.bin) AS {count_name}
+FROM g CROSS JOIN e LEFT JOIN b ON g.bin = b.bin WHERE e.lo IS NOT NULL GROUP BY g.bin, e.lo, e.hi
+"""
+
+
+CANDIDATE_COUNT_HISTOGRAM_SQL = _equal_width(TIERED_MATCH_SQL.replace(
+    "candidates::BIGINT AS candidates", "candidates::BIGINT AS x"), 123, "homes")
+MAIN_AREA_HISTOGRAM_EQUAL_WIDTH_SQL = _equal_width(f"SELECT main_area AS x FROM ({_HOMES_SQL})", 20, "homes")
+CATALOGUE_SQFT_HISTOGRAM_EQUAL_WIDTH_SQL = _equal_width(
+    f"SELECT sqft AS x FROM ({ARCHETYPE_CATALOGUE_SELECT_SQL})", 50, "archetypes")
+
+HOME_AREA_HISTOGRAM_SQL = f"""
+WITH h AS ({_HOMES_SQL}), z AS (SELECT DISTINCT situs_zip FROM h),
+b AS (SELECT situs_zip, CASE WHEN main_area = 10000 THEN 20 ELSE floor(main_area / 500)::INT + 1 END AS bin
+      FROM h WHERE main_area IS NOT NULL AND main_area >= 0 AND main_area <= 10000),
+g AS (SELECT z.situs_zip, k AS bin FROM z, range(1, 21) r(k))
+SELECT g.situs_zip, g.bin::INTEGER AS bin, ((g.bin - 1) * 500)::BIGINT AS bin_start, (g.bin * 500)::BIGINT AS bin_end,
+       count(b.bin) AS homes
+FROM g LEFT JOIN b ON g.situs_zip IS NOT DISTINCT FROM b.situs_zip AND g.bin = b.bin
+GROUP BY g.situs_zip, g.bin
+"""
+
+HOME_ATTRIBUTE_COUNTS_SQL = f"""
+WITH h AS ({_HOMES_SQL}),
+s AS (SELECT situs_zip, 'foundation' AS attribute, foundation AS value FROM h
+      UNION ALL SELECT situs_zip, 'roof_covering', roof_covering FROM h),
+c AS (SELECT situs_zip, attribute, value, count(*) AS homes FROM s WHERE value IS NOT NULL
+      GROUP BY situs_zip, attribute, value)
+SELECT situs_zip, attribute, value, homes, homes / sum(homes) OVER (PARTITION BY situs_zip, attribute) AS share
+FROM c
+"""
+
+ARCHETYPE_SHARES_SQL = f"""
+WITH p AS ({SEEDED_PICK_SQL}),
+c AS (SELECT situs_zip, bldg_id, count(*) AS homes FROM p WHERE bldg_id IS NOT NULL GROUP BY situs_zip, bldg_id)
+SELECT situs_zip, bldg_id, homes, homes / sum(homes) OVER (PARTITION BY situs_zip) AS share,
+       row_number() OVER (PARTITION BY situs_zip ORDER BY homes DESC, bldg_id)::INTEGER AS rank,
+       sum(homes) OVER (PARTITION BY situs_zip ORDER BY homes DESC, bldg_id
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         / sum(homes) OVER (PARTITION BY situs_zip) AS cumulative_share
+FROM c
+"""
+
+ARCHETYPE_ASSIGNMENT_SQL = f"""
+SELECT s.*, k.vintage, k.stories, k.area_bin, k.foundation_type, k.roof_material,
+       p.tier, p.candidates, p.bldg_id AS selected_bldg_id
+FROM ({_HOMES_SQL}) s JOIN ({_HOME_KEYS_SQL}) k ON k.prop_id = s.prop_id
+JOIN ({SEEDED_PICK_SQL}) p ON p.prop_id = s.prop_id
+"""
+
+
+def _assigned(remove_poor_matches: bool) -> str:
+    poor = " AND (area_bin IS NULL OR area_bin <> '4000+')" if remove_poor_matches else ""
+    return (f"SELECT * FROM ({ARCHETYPE_ASSIGNMENT_SQL}) "
+            f"WHERE selected_bldg_id IS NOT NULL AND situs_zip IS NOT NULL{poor}")
+
+
+def _zip_load(remove_poor_matches: bool) -> str:
+    return f"""
+WITH a AS ({_assigned(remove_poor_matches)}),
+hh AS (SELECT situs_zip, selected_bldg_id AS bldg_id, count(*) AS n FROM a GROUP BY situs_zip, selected_bldg_id),
+tot AS (SELECT situs_zip, sum(n) AS homes FROM hh GROUP BY situs_zip),
+j AS (SELECT hh.situs_zip, p.timestamp, sum(hh.n * p.out_electricity_total_energy_consumption) AS kwh,
+             sum(hh.n) AS contributing
+      FROM hh JOIN load_profiles p ON p.bldg_id = hh.bldg_id GROUP BY hh.situs_zip, p.timestamp)
+SELECT j.situs_zip, j.timestamp, CASE WHEN contributing = homes THEN kwh END AS modelled_kwh,
+       homes::BIGINT AS homes, contributing::BIGINT AS contributing_homes
+FROM j JOIN tot ON tot.situs_zip = j.situs_zip
+"""
+
+
+ZIP_LOAD_SQL = _zip_load(False)
+
+NEEDED_PROFILES_SQL = f"""
+SELECT bldg_id, timestamp, out_electricity_total_energy_consumption AS kwh FROM load_profiles
+WHERE bldg_id IN (SELECT selected_bldg_id FROM ({_assigned(False)}))
+"""
+
+MISSING_PROFILES_SQL = f"""
+SELECT selected_bldg_id AS bldg_id, count(*) AS homes, count(DISTINCT situs_zip) AS zips
+FROM ({_assigned(False)}) WHERE selected_bldg_id NOT IN (SELECT bldg_id FROM load_profiles)
+GROUP BY selected_bldg_id
+"""
+
+
+def _common(ts: str) -> str:
+    return f"make_timestamp(1904, month({ts}), day({ts}), hour({ts}), minute({ts}), 0)"
+
+
+def _model_common_year(remove_poor_matches: bool) -> str:
+    return f"""
+WITH z AS ({_zip_load(remove_poor_matches)}), l AS (SELECT situs_zip, max(timestamp) AS last FROM z GROUP BY situs_zip)
+SELECT z.situs_zip, {_common('z.timestamp')} AS ts, modelled_kwh, homes, contributing_homes
+FROM z JOIN l ON l.situs_zip = z.situs_zip WHERE z.timestamp < l.last
+"""
+
+
+MODEL_COMMON_YEAR_SQL = _model_common_year(False)
+
+_YEARS = [2017, 2018, 2019, 2020, 2021]
+
+YEAR_OVERLAY_SQL = f"""
+WITH s AS ({METER_INGEST_SQL}),
+c AS (SELECT spid, zip, year, kwh, {_common('ts')} AS ts FROM s)
+SELECT spid, max(zip) AS zip, ts,
+       {", ".join(f"max(kwh) FILTER (WHERE year = {y}) AS kwh_{y}" for y in _YEARS)}
+FROM c GROUP BY spid, ts
+"""
+
+
+def _model_vs_meter(remove_poor_matches: bool) -> str:
+    return f"""
+WITH o AS ({YEAR_OVERLAY_SQL}), s AS ({METER_INGEST_SQL}),
+m AS ({_model_common_year(remove_poor_matches)})
+SELECT o.spid, o.zip, o.ts, {", ".join(f"o.kwh_{y}" for y in _YEARS)}, m.modelled_kwh
+FROM o LEFT JOIN m ON m.situs_zip = o.zip AND m.ts = o.ts
+WHERE o.spid IN (SELECT spid FROM s WHERE service_class = 'single family')
+"""
+
+
+MODEL_VS_METER_SQL = _model_vs_meter(False)
+MODEL_VS_METER_CLEAN_SQL = _model_vs_meter(True)
+_VALUES = [f"kwh_{y}" for y in _YEARS] + ["modelled_kwh"]
+
+
+def _resample(grain: str, how: str) -> str:
+    if grain == "day":
+        period = "ts::DATE"
+        spine = "unnest(generate_series(min(ts)::DATE, max(ts)::DATE, INTERVAL 1 DAY))::DATE"
+    else:
+        period = "last_day(ts::DATE)"
+        spine = ("last_day(unnest(generate_series(date_trunc('month', min(ts))::DATE, "
+                 "date_trunc('month', max(ts))::DATE, INTERVAL 1 MONTH))::DATE)")
+    if how == "sum":
+        aggs = ", ".join(f"coalesce(sum({c}), 0.0) AS {c}" for c in _VALUES)
+        fill = ", ".join(f"coalesce(a.{c}, 0.0) AS {c}" for c in _VALUES)
+    else:
+        aggs = ", ".join(f"avg({c}) AS {c}" for c in _VALUES)
+        fill = ", ".join(f"a.{c}" for c in _VALUES)
+    return f"""
+WITH v AS ({MODEL_VS_METER_SQL}),
+sp AS (SELECT spid, {spine} AS period FROM v GROUP BY spid),
+a AS (SELECT spid, {period} AS period, {aggs}, count(*) AS observations FROM v GROUP BY spid, {period})
+SELECT sp.spid, sp.period, {fill}, coalesce(a.observations, 0) AS observations
+FROM sp LEFT JOIN a ON a.spid = sp.spid AND a.period = sp.period
+"""
+
+
+DAILY_LOAD_SQL = f"SELECT spid, period AS day, {', '.join(_VALUES)}, observations FROM ({_resample('day', 'sum')})"
+MONTHLY_LOAD_SQL = (f"SELECT spid, period AS month_end, {', '.join(_VALUES)}, observations "
+                    f"FROM ({_resample('month', 'sum')})")
+MEAN_LOAD_SQL = (f"SELECT spid, 'day' AS grain, period, {', '.join(_VALUES)}, observations "
+                 f"FROM ({_resample('day', 'mean')}) UNION ALL "
+                 f"SELECT spid, 'month', period, {', '.join(_VALUES)}, observations FROM ({_resample('month', 'mean')})")
+
+_TYPICAL = [f"kwh_{y}" for y in (2017, 2018, 2019, 2020)]
+TYPICAL_YEAR_SQL = f"""
+SELECT spid, zip, ts,
+       CASE WHEN {" + ".join(f"({c} IS NOT NULL)::INT" for c in _TYPICAL)} > 0
+            THEN ({" + ".join(f"coalesce({c}, 0.0)" for c in _TYPICAL)})
+                 / ({" + ".join(f"({c} IS NOT NULL)::INT" for c in _TYPICAL)}) END AS metered_typical,
+       modelled_kwh
+FROM ({MODEL_VS_METER_SQL})
+"""
+
+COMPARE_REGIONS_SQL = f"""
+WITH t AS ({TYPICAL_YEAR_SQL}), f AS (SELECT zip, min(spid) AS spid FROM t GROUP BY zip),
+c AS (SELECT t.* FROM t JOIN f ON f.zip = t.zip AND f.spid = t.spid),
+a AS (SELECT * FROM c WHERE zip = '70000'), b AS (SELECT * FROM c WHERE zip = '70001')
+SELECT a.ts, a.metered_typical AS typical_a, a.modelled_kwh AS modelled_a,
+       b.metered_typical AS typical_b, b.modelled_kwh AS modelled_b
+FROM a LEFT JOIN b ON b.ts = a.ts
+"""
+
+MODEL_METER_MONTHLY_GAP_SQL = f"""
+SELECT spid, last_day(ts::DATE) AS month_end, count(*) AS hours, sum(metered_typical) AS metered,
+       sum(modelled_kwh) AS modelled,
+       CASE WHEN sum(metered_typical) <> 0 THEN sum(modelled_kwh) / sum(metered_typical) END AS ratio
+FROM ({TYPICAL_YEAR_SQL}) WHERE metered_typical IS NOT NULL AND modelled_kwh IS NOT NULL
+GROUP BY spid, last_day(ts::DATE)
+"""
+
+MODEL_METER_SCALING_SQL = f"""
+SELECT spid, count(*) AS hours,
+       CASE WHEN sum(modelled_kwh * modelled_kwh) <> 0
+            THEN sum(modelled_kwh * metered_typical) / sum(modelled_kwh * modelled_kwh) END AS scale,
+       CASE WHEN stddev_pop(modelled_kwh) > 0 AND stddev_pop(metered_typical) > 0
+            THEN corr(modelled_kwh, metered_typical) END AS correlation
+FROM ({TYPICAL_YEAR_SQL}) WHERE metered_typical IS NOT NULL AND modelled_kwh IS NOT NULL GROUP BY spid
+"""
+
+METER_LATENESS_REPORT_SQL = f"""
+WITH r AS ({_METER_ROWS}),
+v AS (SELECT spid, ts, received_at, (epoch_us(received_at) - epoch_us(ts)) / 3.6e9 AS delay,
+             date_trunc('month', ts)::DATE AS month FROM r WHERE ts IS NOT NULL),
+hrs AS (SELECT spid, month, ts, count(DISTINCT received_at) AS deliveries FROM v GROUP BY spid, month, ts),
+rv AS (SELECT spid, month, count(*) FILTER (WHERE deliveries > 1) AS revised_hours FROM hrs GROUP BY spid, month),
+ag AS (SELECT spid, month, count(*) AS rows, count(*) FILTER (WHERE delay > 48) AS late_rows,
+              max(delay) AS max_delay_hours FROM v GROUP BY spid, month)
+SELECT ag.spid, ag.month, ag.rows, ag.late_rows, rv.revised_hours, ag.max_delay_hours
+FROM ag JOIN rv ON rv.spid = ag.spid AND rv.month = ag.month
+"""
+
+COUNTY_ZIP_POLYGONS_SQL = """
+SELECT zcta, 4326 AS srid, geometry FROM zip_areas
+WHERE srid IN (4269, 4326)
+  AND TRY_CAST(zcta AS BIGINT) IN (SELECT zcta_geoid FROM zip_county
+                                   WHERE county_name = 'Alderwood County' AND zcta_geoid IS NOT NULL)
+"""
+
+GEOMETRY_BOUNDS_SQL = """
+WITH p AS (SELECT objectid, json_extract_string(geometry, '$.type') AS t, geometry FROM parcels
+           WHERE geometry IS NOT NULL AND json_valid(geometry)),
+q AS (SELECT objectid,
+        CASE WHEN t = 'Polygon' THEN flatten(TRY_CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][]))
+             WHEN t = 'MultiPolygon'
+               THEN flatten(flatten(TRY_CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][]))) END AS pts
+      FROM p)
+SELECT objectid, list_min(list_transform(pts, lambda v: v[1])) AS xmin, list_min(list_transform(pts, lambda v: v[2])) AS ymin,
+       list_max(list_transform(pts, lambda v: v[1])) AS xmax, list_max(list_transform(pts, lambda v: v[2])) AS ymax
+FROM q WHERE pts IS NOT NULL AND len(pts) > 0
+"""
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -346,4 +636,35 @@ def oracle_queries() -> dict[str, str]:
         "single_family_summary": SINGLE_FAMILY_SUMMARY_SQL,
         "tiered_match": TIERED_MATCH_SQL,
         "seeded_pick": SEEDED_PICK_SQL,
+        "home_match_keys": _HOME_KEYS_SQL,
+        "match_candidates": MATCH_CANDIDATES_SQL,
+        "match_counts": MATCH_COUNTS_SQL,
+        "unmatched_homes": UNMATCHED_HOMES_SQL,
+        "vintage_counts": VINTAGE_COUNTS_SQL,
+        "vocabulary_gaps": VOCABULARY_GAPS_SQL,
+        "varying_columns": VARYING_COLUMNS_SQL,
+        "candidate_count_histogram": CANDIDATE_COUNT_HISTOGRAM_SQL,
+        "main_area_histogram_equal_width": MAIN_AREA_HISTOGRAM_EQUAL_WIDTH_SQL,
+        "catalogue_sqft_histogram_equal_width": CATALOGUE_SQFT_HISTOGRAM_EQUAL_WIDTH_SQL,
+        "home_area_histogram": HOME_AREA_HISTOGRAM_SQL,
+        "home_attribute_counts": HOME_ATTRIBUTE_COUNTS_SQL,
+        "archetype_shares": ARCHETYPE_SHARES_SQL,
+        "archetype_assignment": ARCHETYPE_ASSIGNMENT_SQL,
+        "zip_load": ZIP_LOAD_SQL,
+        "needed_profiles": NEEDED_PROFILES_SQL,
+        "missing_profiles": MISSING_PROFILES_SQL,
+        "model_common_year": MODEL_COMMON_YEAR_SQL,
+        "year_overlay": YEAR_OVERLAY_SQL,
+        "model_vs_meter": MODEL_VS_METER_SQL,
+        "model_vs_meter_clean": MODEL_VS_METER_CLEAN_SQL,
+        "daily_load": DAILY_LOAD_SQL,
+        "monthly_load": MONTHLY_LOAD_SQL,
+        "mean_load": MEAN_LOAD_SQL,
+        "typical_year": TYPICAL_YEAR_SQL,
+        "compare_regions": COMPARE_REGIONS_SQL,
+        "model_meter_monthly_gap": MODEL_METER_MONTHLY_GAP_SQL,
+        "model_meter_scaling": MODEL_METER_SCALING_SQL,
+        "meter_lateness_report": METER_LATENESS_REPORT_SQL,
+        "county_zip_polygons": COUNTY_ZIP_POLYGONS_SQL,
+        "geometry_bounds": GEOMETRY_BOUNDS_SQL,
     }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import datetime as dt
 from decimal import Decimal
 
 import duckdb
@@ -32,11 +33,13 @@ def _norm(v):
     if isinstance(v, np.generic):
         v = v.item()
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if v is pd.NaT or v is pd.NA:
         return None
     return v
@@ -53,8 +56,26 @@ def rows_of_pandas(pdf: pd.DataFrame) -> list[tuple]:
     return out
 
 
+def _rounded(x):
+    if isinstance(x, float):
+        return float(f"{x:.7g}")
+    if isinstance(x, tuple):
+        return tuple(_rounded(y) for y in x)
+    return x
+
+
 def sort_key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _rounded(x) if x is not None else 0) for x in row)
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
+        return math.isclose(x, float(y), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(y, float) and isinstance(x, (float, int)) and not isinstance(x, bool):
+        return math.isclose(float(x), y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same_rows(spark_df, pdf: pd.DataFrame):
@@ -63,4 +84,4 @@ def assert_same_rows(spark_df, pdf: pd.DataFrame):
     b = sorted(rows_of_pandas(pdf), key=sort_key)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert _same(x, y), (x, y)

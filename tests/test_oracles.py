@@ -1,32 +1,26 @@
 """Jobs against independent DuckDB SQL over the same raw tables."""
 
+import os
+
 import pytest
 
-from parcel_energy.plans import appraisal, load, matching
+from parcel_energy.plans import appraisal, load, matching, spatial
 from parcel_energy.plans.oracles import oracle_queries
 from tests.helpers import assert_same_rows, duckdb_result
 
-JOBS = {
-    "ingest_details": appraisal.ingest_details,
-    "building_floors": appraisal.building_floors,
-    "prune_fields": appraisal.prune_fields,
-    "layout_casts": appraisal.layout_casts,
-    "fixed_width_scan": appraisal.fixed_width_scan,
-    "meter_ingest": load.meter_ingest,
-    "meter_group_totals": load.meter_group_totals,
-    "meter_duplicate_hours": load.meter_duplicate_hours,
-    "archetype_catalogue_select": matching.archetype_catalogue_select,
-    "catalogue_area_histogram": matching.catalogue_area_histogram,
-    "single_family_summary": appraisal.single_family_summary,
-    "tiered_match": matching.tiered_match,
-    "seeded_pick": matching.seeded_pick,
-}
-
-
-@pytest.mark.parametrize("name", sorted(JOBS))
+MODULES = [appraisal, load, matching, spatial]
+
+
+def _job(name):
+    for module in MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("name", sorted(oracle_queries()))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_job_matches_sql(spark, data_root, name, folder):
-    import os
     data_dir = os.path.join(data_root, folder)
     expected = duckdb_result(data_dir, oracle_queries()[name])
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    assert_same_rows(_job(name)(spark, data_dir), expected)
