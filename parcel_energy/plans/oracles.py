@@ -210,8 +210,9 @@ _ATTRIBUTE_FIELDS = [("prop_id", "BIGINT"), ("prop_val_yr", "SMALLINT"), ("imprv
 _ATTRS = [("Foundation", "foundation"), ("Grade Factor", "grade_factor"), ("Roof Covering", "roof_covering"),
           ("Roof Style", "roof_style"), ("Shape Factor", "shape_factor"), ("Ceiling Factor", "ceiling_factor")]
 
-SINGLE_FAMILY_SUMMARY_SQL = f"""
-WITH p0 AS (SELECT * FROM {_layout_parse('PROP', 'property_lines', _PROPERTY_FIELDS)} WHERE prop_val_yr = 2023),
+def _summary_sql(zip_filter: str = "") -> str:
+    return f"""
+WITH p0 AS (SELECT * FROM {_layout_parse('PROP', 'property_lines', _PROPERTY_FIELDS)} WHERE prop_val_yr = 2023{zip_filter}),
 i0 AS (SELECT * FROM {_layout_parse('IMP_INFO', 'improvement_lines', _BUILDING_FIELDS)}
        WHERE prop_val_yr = 2023 AND imprv_type_desc = '1 FAM DWELLING'),
 a0 AS (SELECT * FROM {_layout_parse('IMP_ATR', 'attribute_lines', _ATTRIBUTE_FIELDS)} WHERE prop_val_yr = 2023),
@@ -274,6 +275,10 @@ SELECT best.prop_id, best.imprv_id, props.prop_val_yr, props.situs_num, props.si
 FROM best LEFT JOIN attrs USING (imprv_id) JOIN props USING (prop_id)
 """
 
+
+SINGLE_FAMILY_SUMMARY_SQL = _summary_sql()
+SUMMARY_FOR_ZIPS_SQL = _summary_sql(" AND situs_zip IN ('70000', '70001')")
+
 # Tier rules stated as join predicates: the keys each tier compares.
 _TIER_KEYS = {1: ['vintage', 'stories', 'area_bin', 'foundation_type', 'roof_material'], 2: ['vintage', 'stories', 'area_bin', 'roof_material'], 3: ['vintage', 'stories', 'area_bin', 'foundation_type'], 4: ['vintage', 'stories', 'area_bin'], 5: ['vintage', 'area_bin'], 6: ['vintage']}
 
@@ -620,6 +625,141 @@ SELECT objectid, list_min(list_transform(pts, lambda v: v[1])) AS xmin, list_min
 FROM q WHERE pts IS NOT NULL AND len(pts) > 0
 """
 
+# Column names and types of the parsed exports.
+_INGEST_PROPERTY_FIELDS = [
+    ("prop_id", "BIGINT"), ("prop_type_cd", "VARCHAR"), ("prop_val_yr", "SMALLINT"), ("geo_id", "VARCHAR"),
+    ("partial_owner", "VARCHAR"), ("situs_num", "VARCHAR"), ("situs_street_prefx", "VARCHAR"),
+    ("situs_street", "VARCHAR"), ("situs_street_suffix", "VARCHAR"), ("situs_unit", "VARCHAR"),
+    ("situs_city", "VARCHAR"), ("situs_zip", "VARCHAR"), ("legal_desc", "VARCHAR"), ("land_acres", "DECIMAL(20,4)"),
+    ("abs_subdv_cd", "VARCHAR"), ("hood_cd", "VARCHAR"), ("block", "VARCHAR"), ("imprv_state_cd", "VARCHAR"),
+    ("land_state_cd", "VARCHAR"), ("land_hstd_val", "DOUBLE"), ("land_non_hstd_val", "DOUBLE"),
+    ("imprv_hstd_val", "DOUBLE"), ("imprv_non_hstd_val", "DOUBLE"), ("appraised_val", "DOUBLE"),
+    ("ten_percent_cap", "DOUBLE"), ("assessed_val", "DOUBLE"), ("market_value", "DOUBLE"), ("en_exempt", "VARCHAR"),
+    ("pc_exempt", "VARCHAR"), ("so_exempt", "VARCHAR"), ("eco_exempt", "VARCHAR"), ("deed_dt", "VARCHAR")]
+_INGEST_BUILDING_FIELDS = [
+    ("prop_id", "BIGINT"), ("prop_val_yr", "SMALLINT"), ("imprv_id", "BIGINT"), ("imprv_type_cd", "VARCHAR"),
+    ("imprv_type_desc", "VARCHAR"), ("imprv_state_cd", "VARCHAR"), ("imprv_homesite", "VARCHAR"),
+    ("imprv_val", "DOUBLE"), ("imprv_homesite_pct", "DECIMAL(13,4)"), ("imp_new_yr", "SMALLINT"),
+    ("imp_new_val", "DOUBLE"), ("filler", "VARCHAR")]
+_INGEST_ATTRIBUTE_FIELDS = [
+    ("prop_id", "BIGINT"), ("prop_val_yr", "SMALLINT"), ("imprv_id", "BIGINT"), ("imprv_det_id", "BIGINT"),
+    ("imprv_attr_id", "BIGINT"), ("imprv_attr_desc", "VARCHAR"), ("imprv_attr_cd", "VARCHAR"),
+    ("imprv_attr_val", "DOUBLE")]
+
+
+def _ingest(file_name: str, table: str, fields: list[tuple[str, str]]) -> str:
+    return f"SELECT {', '.join(n for n, _ in fields)} FROM {_layout_parse(file_name, table, fields)}"
+
+
+INGEST_PROPERTIES_SQL = _ingest("PROP", "property_lines", _INGEST_PROPERTY_FIELDS)
+INGEST_IMPROVEMENTS_SQL = _ingest("IMP_INFO", "improvement_lines", _INGEST_BUILDING_FIELDS)
+INGEST_ATTRIBUTES_SQL = _ingest("IMP_ATR", "attribute_lines", _INGEST_ATTRIBUTE_FIELDS)
+
+PROPERTY_UPSERT_SQL = f"""
+SELECT {", ".join(n for n, _ in _INGEST_PROPERTY_FIELDS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY prop_id ORDER BY prop_val_yr DESC NULLS LAST, line DESC) AS rn
+  FROM {_layout_parse("PROP", "property_lines", _INGEST_PROPERTY_FIELDS)}) WHERE rn = 1
+"""
+
+_NUMERIC_PROPERTY_FIELDS = [(n, t) for n, t in _INGEST_PROPERTY_FIELDS if t != "VARCHAR"]
+_SPARK_NAMES = {"BIGINT": "bigint", "SMALLINT": "smallint", "DOUBLE": "double", "DECIMAL(20,4)": "decimal(20,4)"}
+
+NARROW_TYPES_SQL = f"""
+WITH p AS ({INGEST_PROPERTIES_SQL}),
+r AS ({" UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, min({n})::DOUBLE AS min_value, max({n})::DOUBLE AS max_value, "
+    f"coalesce(bool_and({n} = floor({n})), true) AS all_whole, '{_SPARK_NAMES[t]}' AS declared FROM p"
+    for n, t in _NUMERIC_PROPERTY_FIELDS)})
+SELECT column_name, min_value, max_value, all_whole,
+       CASE WHEN min_value IS NULL THEN declared WHEN NOT all_whole THEN 'double'
+            WHEN min_value >= -128 AND max_value <= 127 THEN 'tinyint'
+            WHEN min_value >= -32768 AND max_value <= 32767 THEN 'smallint'
+            WHEN min_value >= -2147483648 AND max_value <= 2147483647 THEN 'int'
+            WHEN min_value >= -9223372036854775808 AND max_value <= 9223372036854775807 THEN 'bigint'
+            ELSE 'double' END AS narrow_type
+FROM r
+"""
+
+DISTINCT_VALUES_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT 'zip_code' AS kind, situs_zip AS value FROM ({INGEST_PROPERTIES_SQL})
+  UNION SELECT DISTINCT 'bldg_type', imprv_type_desc FROM ({INGEST_IMPROVEMENTS_SQL})
+  UNION SELECT DISTINCT 'detail_type', imprv_det_type_desc FROM ({INGEST_DETAILS_SQL}))
+SELECT kind, value, row_number() OVER (PARTITION BY kind ORDER BY value NULLS LAST)::INTEGER AS position FROM v
+"""
+
+
+def _repeats(table_name: str, key_name: str, source: str, keys: str) -> str:
+    return (f"SELECT '{table_name}' AS table_name, '{key_name}' AS key_name, "
+            f"(SELECT count(*) FROM ({source})) AS rows, "
+            f"(SELECT count(*) FROM (SELECT DISTINCT {keys} FROM ({source}))) AS distinct_keys")
+
+
+DUPLICATE_KEYS_SQL = f"""
+WITH c AS (
+  {_repeats("properties", "prop_id", INGEST_PROPERTIES_SQL, "prop_id")}
+  UNION ALL {_repeats("improvements", "imprv_id", INGEST_IMPROVEMENTS_SQL, "imprv_id")}
+  UNION ALL {_repeats("details", "imprv_det_id", INGEST_DETAILS_SQL, "imprv_det_id")}
+  UNION ALL {_repeats("attributes", "imprv_attr_id", INGEST_ATTRIBUTES_SQL, "imprv_attr_id")}
+  UNION ALL {_repeats("parcels", "prop_id", "SELECT * FROM parcels", "prop_id")}
+  UNION ALL {_repeats("footprints", "element_type+osmid", "SELECT * FROM footprints", "element_type, osmid")})
+SELECT table_name, key_name, rows, distinct_keys, rows - distinct_keys AS extra_rows FROM c
+"""
+
+CASCADE_SELECT_SQL = f"""
+WITH p0 AS (SELECT * FROM ({INGEST_PROPERTIES_SQL}) WHERE prop_val_yr = 2023 AND situs_zip IN ('70000', '70001')),
+i0 AS (SELECT * FROM ({INGEST_IMPROVEMENTS_SQL}) WHERE prop_val_yr = 2023 AND imprv_type_desc = '1 FAM DWELLING'),
+k AS (SELECT prop_id FROM p0 INTERSECT SELECT prop_id FROM i0),
+b AS (SELECT DISTINCT imprv_id FROM i0),
+p AS (SELECT * FROM p0 WHERE prop_id IN (SELECT prop_id FROM k)),
+i AS (SELECT * FROM i0 WHERE prop_id IN (SELECT prop_id FROM k) AND imprv_id IS NOT NULL),
+d AS (SELECT * FROM ({INGEST_DETAILS_SQL}) WHERE prop_val_yr = 2023
+      AND prop_id IN (SELECT prop_id FROM k) AND imprv_id IN (SELECT imprv_id FROM b)),
+a AS (SELECT * FROM ({INGEST_ATTRIBUTES_SQL}) WHERE prop_val_yr = 2023
+      AND prop_id IN (SELECT prop_id FROM k) AND imprv_id IN (SELECT imprv_id FROM b))
+SELECT 'properties' AS table_name, count(*) AS kept_rows, count(DISTINCT prop_id) AS distinct_props,
+       NULL::BIGINT AS distinct_buildings FROM p
+UNION ALL SELECT 'improvements', count(*), count(DISTINCT prop_id), count(DISTINCT imprv_id) FROM i
+UNION ALL SELECT 'details', count(*), count(DISTINCT prop_id), count(DISTINCT imprv_id) FROM d
+UNION ALL SELECT 'attributes', count(*), count(DISTINCT prop_id), count(DISTINCT imprv_id) FROM a
+"""
+
+BUILDING_ATTRIBUTES_SQL = f"""
+WITH a AS (SELECT * FROM ({INGEST_ATTRIBUTES_SQL}) WHERE prop_val_yr = 2023),
+d AS (SELECT * FROM ({INGEST_DETAILS_SQL}) WHERE prop_val_yr = 2023),
+single AS (SELECT imprv_det_id, imprv_attr_desc, max(imprv_attr_cd) AS cd FROM a
+           GROUP BY prop_id, prop_val_yr, imprv_id, imprv_det_id, imprv_attr_desc HAVING count(*) = 1),
+piv AS (SELECT imprv_det_id, max(cd) FILTER (WHERE imprv_attr_desc = 'Floor Factor') AS floor,
+        {", ".join(f"max(cd) FILTER (WHERE imprv_attr_desc = '{a}') AS {c}" for a, c in _ATTRS)}
+        FROM single GROUP BY imprv_det_id),
+per_detail AS (SELECT piv.*, dd.imprv_id, dd.imprv_det_area,
+               list_position(['1ST','2ND','3RD','4TH','5TH'], floor) AS floor_rank
+               FROM piv JOIN d dd ON dd.imprv_det_id = piv.imprv_det_id
+               WHERE floor IN ('1ST','2ND','3RD','4TH','5TH')),
+per_floor AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY imprv_id, floor_rank
+              ORDER BY imprv_det_area DESC NULLS LAST, imprv_det_id) AS rn FROM per_detail) WHERE rn = 1)
+SELECT imprv_id,
+       {", ".join(f"arg_min({c}, floor_rank) FILTER (WHERE {c} IS NOT NULL) AS {c}" for _, c in _ATTRS)}
+FROM per_floor GROUP BY imprv_id
+"""
+
+# Columns of the building summary other than the appraisal year.
+_SUMMARY_VALUE_COLUMNS = [
+    "prop_id", "imprv_id", "situs_num", "situs_street_prefx", "situs_street", "situs_street_suffix", "situs_unit",
+    "situs_city", "situs_zip", "appraised_val", "area_1st", "area_2nd", "area_3rd", "area_4th", "area_5th",
+    "area_addl", "area_hvac", "num_floors", "highest_floor", "main_area", "yr_built", "foundation", "grade_factor",
+    "roof_covering", "roof_style", "shape_factor", "ceiling_factor", "land_acres", "imprv_val", "imprv_state_cd",
+    "abs_subdv_cd", "hood_cd", "block", "land_hstd_val", "land_non_hstd_val", "imprv_hstd_val",
+    "imprv_non_hstd_val", "market_value", "ten_percent_cap", "assessed_val", "imprv_homesite",
+    "imprv_homesite_pct", "en_exempt", "pc_exempt", "so_exempt", "eco_exempt"]
+
+SUMMARY_CONSTANT_COLUMNS_SQL = f"""
+WITH s AS ({SINGLE_FAMILY_SUMMARY_SQL}),
+c AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values FROM s"
+                         for c in _SUMMARY_VALUE_COLUMNS)})
+SELECT column_name, distinct_values FROM c WHERE distinct_values <= 1
+"""
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -667,4 +807,15 @@ def oracle_queries() -> dict[str, str]:
         "meter_lateness_report": METER_LATENESS_REPORT_SQL,
         "county_zip_polygons": COUNTY_ZIP_POLYGONS_SQL,
         "geometry_bounds": GEOMETRY_BOUNDS_SQL,
+        "summary_for_zips": SUMMARY_FOR_ZIPS_SQL,
+        "ingest_properties": INGEST_PROPERTIES_SQL,
+        "ingest_improvements": INGEST_IMPROVEMENTS_SQL,
+        "ingest_attributes": INGEST_ATTRIBUTES_SQL,
+        "property_upsert": PROPERTY_UPSERT_SQL,
+        "narrow_types": NARROW_TYPES_SQL,
+        "distinct_values": DISTINCT_VALUES_SQL,
+        "duplicate_keys": DUPLICATE_KEYS_SQL,
+        "cascade_select": CASCADE_SELECT_SQL,
+        "building_attributes": BUILDING_ATTRIBUTES_SQL,
+        "summary_constant_columns": SUMMARY_CONSTANT_COLUMNS_SQL,
     }
