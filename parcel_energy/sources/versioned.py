@@ -69,3 +69,30 @@ def commit(spark: SparkSession, df: DataFrame, table_dir: str) -> DataFrame:
     path = f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{number:08d}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a manifest), replacing an earlier one."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file written by ``write_text``."""
+    jvm = spark.sparkContext._jvm
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist)."""
+    fs, jpath = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))

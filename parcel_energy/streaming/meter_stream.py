@@ -6,10 +6,14 @@ rules as the batch reader: per (spid, ts) the rows of the latest delivery
 count and are summed.  No row is dropped for lateness: a delivery months late
 still revises its hour.
 
-Exactly-once: the table is stored as numbered versions and micro-batch ``n``
-writes version ``n``.  A batch replayed after a crash finds its version
-already committed and does nothing, so restarts neither lose nor repeat rows;
-the stream checkpoint records which files each batch read.
+Only the months a micro-batch touches are rewritten: the state is stored as
+one folder per (batch, month) and a manifest per committed batch maps every
+month to its current folder.  A batch reads the current folders of its
+months, merges, writes new month folders under its own batch folder and then
+writes its manifest, which is the commit point.  A batch replayed after a
+crash finds its manifest and does nothing (or, without one, overwrites its own
+half-written folders), so restarts neither lose nor repeat rows; the stream
+checkpoint records which files each batch read.
 
 The state kept per (spid, ts) is the latest delivery's time, summed kWh, row
 count and label, so merging is associative: a delivery split across two
@@ -18,6 +22,8 @@ micro-batches adds up to the same result as one.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +31,9 @@ from pyspark.sql.types import StructType
 from parcel_energy.sources import meters, versioned
 
 STATE_COLUMNS = ["spid", "ts", "received_at", "kwh", "readings", "group_label"]
+STATE_SCHEMA = ("spid bigint, ts timestamp_ntz, received_at timestamp_ntz, kwh double, readings bigint, "
+                "group_label string")
+MANIFESTS = "_manifests"
 
 
 def _delivery_totals(rows: DataFrame) -> DataFrame:
@@ -51,19 +60,42 @@ def state_to_series(state: DataFrame) -> DataFrame:
     return meters.series_from_latest(state)
 
 
+def _manifest_path(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir.rstrip('/')}/{MANIFESTS}/{batch_id:010d}.json"
+
+
+def current_months(spark: SparkSession, table_dir: str) -> dict[str, str]:
+    """Month -> folder of the latest committed batch (empty for a new table)."""
+    names = [n for n in versioned.list_names(spark, f"{table_dir.rstrip('/')}/{MANIFESTS}") if n.endswith(".json")]
+    if not names:
+        return {}
+    return json.loads(versioned.read_text(spark, f"{table_dir.rstrip('/')}/{MANIFESTS}/{names[-1]}"))
+
+
+def _read_months(spark: SparkSession, paths: list[str]) -> DataFrame | None:
+    return spark.read.schema(STATE_SCHEMA).parquet(*paths) if paths else None
+
+
 def _apply_batch(table_dir: str, quarantine_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = {n for n, _, ok in versioned.versions(spark, table_dir) if ok}
-        if batch_id + 1 in done:
+        if versioned.path_exists(spark, _manifest_path(table_dir, batch_id)):
             return
         parsed = meters.with_reading_ts(batch)
         parsed.where(F.col("ts").isNull()).drop("ts").write.mode("overwrite").parquet(
-            f"{quarantine_dir.rstrip('/')}/batch={batch_id:08d}")
-        current = versioned.read_current(spark, table_dir)
-        merged = merge_state(current, parsed.where(F.col("ts").isNotNull()))
-        path = f"{table_dir.rstrip('/')}/{versioned.VERSION_PREFIX}{batch_id + 1:08d}"
-        merged.write.mode("overwrite").parquet(path)
+            f"{quarantine_dir.rstrip('/')}/batch={batch_id:010d}")
+        valid = parsed.where(F.col("ts").isNotNull())
+        months_of = F.date_format(F.trunc("ts", "month"), "yyyy-MM-dd")
+        # The months a batch touches are bounded by the calendar, not by the data.
+        touched = [r.m for r in valid.select(months_of.alias("m")).distinct().collect()]
+        mapping = current_months(spark, table_dir)
+        if touched:
+            current = _read_months(spark, [mapping[m] for m in touched if m in mapping])
+            merged = merge_state(current, valid).withColumn("month", months_of)
+            out = f"{table_dir.rstrip('/')}/batch={batch_id:010d}"
+            merged.write.mode("overwrite").partitionBy("month").parquet(out)
+            mapping.update({m: f"{out}/month={m}" for m in touched})
+        versioned.write_text(spark, _manifest_path(table_dir, batch_id), json.dumps(mapping, sort_keys=True))
     return apply
 
 
@@ -86,7 +118,7 @@ def run_meter_upsert(spark: SparkSession, landing_dir: str, table_dir: str, chec
 
 def current_series(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest committed series table."""
-    state = versioned.read_current(spark, table_dir)
-    if state is None:
+    mapping = current_months(spark, table_dir)
+    if not mapping:
         raise ValueError(f"no committed series in {table_dir}")
-    return state_to_series(state)
+    return state_to_series(_read_months(spark, [mapping[m] for m in sorted(mapping)]))
