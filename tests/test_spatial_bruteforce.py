@@ -282,3 +282,89 @@ def test_matching_passes_equal_python(spark, shapes):
     stable = {(r.prop_id, r.element_type, r.osmid)
               for r in spatial.stable_footprint_assignment(spark, data_dir).collect()}
     assert stable == _greedy([r for r in fractions if r.prop_id in homes])
+
+
+@pytest.fixture(scope="module")
+def county_areas(shapes):
+    data_dir = shapes[0]
+    zips = duckdb_result(data_dir, "SELECT zcta, srid, geometry FROM zip_areas")
+    county = duckdb_result(data_dir, "SELECT zcta_geoid FROM zip_county WHERE county_name = 'Alderwood County' "
+                                     "AND zcta_geoid IS NOT NULL")
+    wanted = {int(z) for z in county.zcta_geoid}
+    return [(z, _shape_from_wkb(g)[1]) for z, srid, g in zips.itertuples(index=False)
+            if z.isdigit() and int(z) in wanted and srid in (4269, 4326)]
+
+
+def test_region_joins_equal_all_pairs(spark, shapes, county_areas):
+    data_dir, p, f = shapes
+    expected = {(oid, z) for oid, pid, parts in p for z, zparts in county_areas if _intersects(parts, zparts)}
+    got = {(r.objectid, r.zcta) for r in spatial.parcels_in_region(spark, data_dir).collect()}
+    assert got == expected
+    tags = duckdb_result(data_dir, "SELECT DISTINCT element_type, osmid FROM footprints WHERE building IS NOT NULL")
+    tagged = {(et, int(o)) for et, o in tags.itertuples(index=False)}
+    expected = {(z, et, fid) for et, fid, kind, parts in f if (et, fid) in tagged
+                for z, zparts in county_areas if _intersects(parts, zparts)}
+    got = {(r.zcta, r.element_type, r.osmid) for r in spatial.features_in_region(spark, data_dir).collect()}
+    assert got == expected
+
+
+def test_envelope_filter_equals_all_parcels(spark, shapes):
+    data_dir, p, _ = shapes
+    x0, y0, x1, y1 = spatial.EXAMPLE_ENVELOPE
+    rect = [[[(x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0)]]]
+    expected = {oid for oid, pid, parts in p if _intersects(parts, rect)}
+    assert {r.objectid for r in spatial.envelope_filter(spark, data_dir).collect()} == expected
+
+
+def test_wkb_export_round_trips_to_parsed_shapes(spark, shapes):
+    data_dir, p, _ = shapes
+    exported = {r.objectid: _shape_from_wkb(r.geometry)[1] for r in spatial.parcel_wkb_export(spark, data_dir).collect()}
+    assert exported == {oid: parts for oid, pid, parts in p}
+    decoded = {(r.element_type, r.osmid): [[[(pt.x, pt.y) for pt in ring] for ring in poly]
+                                          for poly in r.geometry.parts]
+               for r in spatial.footprint_ingest(spark, data_dir).collect()}
+    assert decoded == {(et, fid): parts for et, fid, kind, parts in shapes[2]}
+
+
+def test_diagnostics_and_coverage_follow_their_inputs(spark, shapes):
+    data_dir = shapes[0]
+    from parcel_energy.plans import load
+
+    def counts(rows):
+        rows = list(rows)
+        parcels = {r.prop_id for r in rows}
+        feet = {(r.element_type, r.osmid) for r in rows}
+        return len(rows), len(parcels), len(feet)
+
+    fr = spatial.overlap_fraction(spark, data_dir).collect()
+    stages = {"pairs": fr, "scored": [r for r in fr if r.overlap_fraction is not None],
+              "best_parcel_per_building": spatial.best_parcel_per_building(spark, data_dir).collect(),
+              "best_building_per_parcel": spatial.best_building_per_parcel(spark, data_dir).collect()}
+    diag = {r.stage: r for r in spatial.match_diagnostics(spark, data_dir).collect()}
+    for name, rows in stages.items():
+        n, dp, df = counts(rows)
+        r = diag[name]
+        assert (r.rows, r.distinct_parcels, r.distinct_footprints, r.repeated_parcels, r.repeated_footprints) == \
+            (n, dp, df, n - dp, n - df)
+
+    homes = [h for h in spatial._single_family(spark, data_dir).collect()]
+    from parcel_energy.plans.appraisal import summary_frame
+    summary = {h.prop_id: h for h in summary_frame(spark, data_dir).collect()}
+    matches = spatial.footprint_matching(spark, data_dir).collect()
+    meters = {}
+    for r in load.meter_ingest(spark, data_dir).collect():
+        if r.service_class == "single family":
+            meters[r.spid] = (r.zip, r.meter_count)
+    per_zip = {}
+    for spid, (z, m) in meters.items():
+        per_zip[z] = per_zip.get(z, 0) + m
+    cov = {r.situs_zip: r for r in load.coverage_reconciliation(spark, data_dir).collect()}
+    kept = [h for h in homes if h.situs_zip is not None
+            and (summary[h.prop_id].yr_built is None or summary[h.prop_id].yr_built != 0)]
+    assert set(cov) == {h.situs_zip for h in kept}
+    for z, r in cov.items():
+        n = sum(1 for h in kept if h.situs_zip == z)
+        recent = sum(1 for h in kept if h.situs_zip == z and (summary[h.prop_id].yr_built or 0) > 2020)
+        fm = sum(1 for m in matches if m.situs_zip == z)
+        assert (r.homes, r.recent_homes, r.meters, r.footprint_matches) == (n, recent, per_zip.get(z), fm)
+        assert math.isclose(r.match_share, fm / n)
