@@ -760,6 +760,39 @@ c AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS
 SELECT column_name, distinct_values FROM c WHERE distinct_values <= 1
 """
 
+
+def _layout_failures(file_name: str, table: str, fields: list[tuple[str, str]]) -> str:
+    """Per numeric field of a layout-cut export: non-blank texts whose typed value is null."""
+    numeric = [(n, t) for n, t in fields if t != "VARCHAR"]
+    failed = " ".join(f"WHEN '{n}' THEN ({_typed('txt', n, t)}) IS NULL" for n, t in numeric)
+    names = ", ".join(f"'{n}'" for n, _ in numeric)
+    return f"""
+SELECT '{file_name}' AS file_name, field_name, count(*) AS failures, min(txt) AS example FROM (
+  SELECT a.field_name, {_cut('a.start_pos', 'a.end_pos - a.start_pos + 1', 'l.line')} AS txt
+  FROM {table} l JOIN appraisal_layout a ON a.file_name = '{file_name}' AND a.field_name IN ({names}))
+WHERE txt IS NOT NULL AND (CASE field_name {failed} END)
+GROUP BY field_name"""
+
+
+def _detail_failures() -> str:
+    parts = []
+    for name, start, width in _DETAIL_LAYOUT:
+        if name not in _DETAIL_TYPES and name != "imprv_det_area":
+            continue
+        text = _cut(str(start), str(width))
+        typed = _detail_column(name, start, width).rsplit(" AS ", 1)[0]
+        parts.append(f"SELECT '{name}' AS field_name, {text} AS txt, ({typed}) IS NULL AS bad FROM detail_lines")
+    return f"""
+SELECT 'IMP_DET' AS file_name, field_name, count(*) AS failures, min(txt) AS example
+FROM ({" UNION ALL ".join(parts)}) WHERE txt IS NOT NULL AND bad GROUP BY field_name"""
+
+
+INGEST_PARSE_FAILURES_SQL = " UNION ALL ".join([
+    _layout_failures("PROP", "property_lines", _INGEST_PROPERTY_FIELDS),
+    _layout_failures("IMP_INFO", "improvement_lines", _INGEST_BUILDING_FIELDS),
+    _detail_failures(),
+    _layout_failures("IMP_ATR", "attribute_lines", _INGEST_ATTRIBUTE_FIELDS)])
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -818,4 +851,5 @@ def oracle_queries() -> dict[str, str]:
         "cascade_select": CASCADE_SELECT_SQL,
         "building_attributes": BUILDING_ATTRIBUTES_SQL,
         "summary_constant_columns": SUMMARY_CONSTANT_COLUMNS_SQL,
+        "ingest_parse_failures": INGEST_PARSE_FAILURES_SQL,
     }

@@ -368,3 +368,16 @@ def test_diagnostics_and_coverage_follow_their_inputs(spark, shapes):
         fm = sum(1 for m in matches if m.situs_zip == z)
         assert (r.homes, r.recent_homes, r.meters, r.footprint_matches) == (n, recent, per_zip.get(z), fm)
         assert math.isclose(r.match_share, fm / n)
+
+
+def test_area_ranked_choice_equals_python(spark, shapes):
+    data_dir = shapes[0]
+    best_parcel = spatial.best_parcel_per_building(spark, data_dir).collect()
+    homes = {r.prop_id for r in spatial._single_family(spark, data_dir).collect()}
+    expected = {}
+    for r in sorted([r for r in best_parcel if r.prop_id in homes],
+                    key=lambda r: (-r.footprint_area, r.element_type, r.osmid)):
+        expected.setdefault(r.prop_id, (r.element_type, r.osmid))
+    got = {r.prop_id: (r.element_type, r.osmid)
+           for r in spatial.best_building_per_parcel_by_area(spark, data_dir).collect()}
+    assert got == expected
