@@ -182,9 +182,9 @@ def _box(parts):
     return min(p[0] for p in pts), min(p[1] for p in pts), max(p[0] for p in pts), max(p[1] for p in pts)
 
 
-@pytest.fixture(scope="module")
-def shapes(data_root):
-    data_dir = os.path.join(data_root, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def shapes(request, data_root):
+    data_dir = os.path.join(data_root, request.param)
     parcels = duckdb_result(data_dir, "SELECT objectid, prop_id, geometry FROM parcels")
     feet = duckdb_result(data_dir, "SELECT DISTINCT ON (element_type, osmid) element_type, osmid, geometry "
                                    "FROM footprints")
