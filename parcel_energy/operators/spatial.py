@@ -160,6 +160,8 @@ def stable_assignment(fractions: DataFrame, checkpoint_every: int = 4) -> DataFr
     repeats until no pair remains.  Every round is two aggregations and two
     anti-joins; lineage is cut with ``checkpoint`` every few rounds.
     """
+    from parcel_energy.session import storage_root
+    storage_root(fractions.sparkSession)
     order = F.struct(-_rounded(), F.col("prop_id"), F.col("element_type"), F.col("osmid"))
     remaining = fractions.select("*", order.alias("_rank"))
     chosen = None
