@@ -19,6 +19,9 @@ METER_YEARS = [2017, 2018, 2019, 2020, 2021]
 TYPICAL_YEARS = [2017, 2018, 2019, 2020]
 POOR_MATCH_BIN = "4000+"
 SINGLE_FAMILY_CLASS = "single family"
+# Profile columns of two end uses (kWh in the hour).
+TOTAL_ELECTRICITY = "out_electricity_total_energy_consumption"
+COOLING_ELECTRICITY = "out_electricity_cooling_energy_consumption"
 
 
 def assigned_homes(assignment: DataFrame, remove_poor_matches: bool = False) -> DataFrame:
@@ -33,7 +36,7 @@ def needed_profiles(profiles: DataFrame, homes: DataFrame) -> DataFrame:
     """Profile rows of the archetypes some home was assigned (a semi join)."""
     ids = homes.select(F.col("selected_bldg_id").alias("bldg_id")).distinct()
     return (profiles.join(ids, "bldg_id", "left_semi")
-            .select("bldg_id", "timestamp", F.col("out_electricity_total_energy_consumption").alias("kwh")))
+            .select("bldg_id", "timestamp", F.col(TOTAL_ELECTRICITY).alias("kwh")))
 
 
 def missing_profiles(profiles: DataFrame, homes: DataFrame) -> DataFrame:
@@ -45,16 +48,17 @@ def missing_profiles(profiles: DataFrame, homes: DataFrame) -> DataFrame:
                                     F.count_distinct("situs_zip").alias("zips")))
 
 
-def zip_load(profiles: DataFrame, homes: DataFrame) -> DataFrame:
+def zip_load(profiles: DataFrame, homes: DataFrame, value_column: str = TOTAL_ELECTRICITY) -> DataFrame:
     """Per ZIP and profile timestamp: modelled kWh, homes and contributing homes.
 
     ``modelled_kwh`` is null unless every home's archetype has a row at that
-    timestamp, so gaps and missing profiles show as null.
+    timestamp, so gaps and missing profiles show as null.  ``value_column``
+    picks the profile's end use (total electricity by default).
     """
     counts = (homes.groupBy("situs_zip", F.col("selected_bldg_id").alias("bldg_id"))
               .agg(F.count(F.lit(1)).alias("n")))
     totals = counts.groupBy("situs_zip").agg(F.sum("n").alias("homes"))
-    prof = profiles.select("bldg_id", "timestamp", F.col("out_electricity_total_energy_consumption").alias("kwh"))
+    prof = profiles.select("bldg_id", "timestamp", F.col(value_column).alias("kwh"))
     per_ts = (prof.join(counts, "bldg_id")
               .groupBy("situs_zip", "timestamp")
               .agg(F.sum(F.col("n") * F.col("kwh")).alias("kwh_sum"),

@@ -82,6 +82,21 @@ def zip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _zip_load(spark, data_dir)
 
 
+def zip_cooling_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modelled hourly cooling electricity of each ZIP code, beside its total modelled load.
+
+    Same rules as the total: home counts per archetype times the archetype's
+    cooling profile, null at a stamp where some home's archetype has no row.
+    """
+    homes = _assigned(spark, data_dir)
+    cooling = ld.zip_load(_profiles(spark, data_dir), homes, ld.COOLING_ELECTRICITY)
+    total = _zip_load(spark, data_dir).select("situs_zip", "timestamp", F.col("modelled_kwh").alias("total_kwh"))
+    return (cooling.join(total, ["situs_zip", "timestamp"])
+            .select("situs_zip", "timestamp", F.col("modelled_kwh").alias("cooling_kwh"), "total_kwh",
+                    F.try_divide(F.col("modelled_kwh"), F.col("total_kwh")).alias("cooling_share"),
+                    "homes", "contributing_homes"))
+
+
 def model_common_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modelled ZIP load without its closing stamp, on the common calendar year."""
     return ld.model_common_year(_zip_load(spark, data_dir))

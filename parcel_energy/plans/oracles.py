@@ -459,12 +459,12 @@ def _assigned(remove_poor_matches: bool) -> str:
             f"WHERE selected_bldg_id IS NOT NULL AND situs_zip IS NOT NULL{poor}")
 
 
-def _zip_load(remove_poor_matches: bool) -> str:
+def _zip_load(remove_poor_matches: bool, column: str = "out_electricity_total_energy_consumption") -> str:
     return f"""
 WITH a AS ({_assigned(remove_poor_matches)}),
 hh AS (SELECT situs_zip, selected_bldg_id AS bldg_id, count(*) AS n FROM a GROUP BY situs_zip, selected_bldg_id),
 tot AS (SELECT situs_zip, sum(n) AS homes FROM hh GROUP BY situs_zip),
-j AS (SELECT hh.situs_zip, p.timestamp, sum(hh.n * p.out_electricity_total_energy_consumption) AS kwh,
+j AS (SELECT hh.situs_zip, p.timestamp, sum(hh.n * p.{column}) AS kwh,
              sum(hh.n) AS contributing
       FROM hh JOIN load_profiles p ON p.bldg_id = hh.bldg_id GROUP BY hh.situs_zip, p.timestamp)
 SELECT j.situs_zip, j.timestamp, CASE WHEN contributing = homes THEN kwh END AS modelled_kwh,
@@ -475,6 +475,14 @@ FROM j JOIN tot ON tot.situs_zip = j.situs_zip
 
 ZIP_LOAD_SQL = _zip_load(False)
 
+ZIP_COOLING_LOAD_SQL = f"""
+WITH c AS ({_zip_load(False, "out_electricity_cooling_energy_consumption")}), t AS ({ZIP_LOAD_SQL})
+SELECT c.situs_zip, c.timestamp, c.modelled_kwh AS cooling_kwh, t.modelled_kwh AS total_kwh,
+       CASE WHEN t.modelled_kwh <> 0 THEN c.modelled_kwh / t.modelled_kwh END AS cooling_share,
+       c.homes, c.contributing_homes
+FROM c JOIN t ON t.situs_zip = c.situs_zip AND t.timestamp = c.timestamp
+"""
+
 NEEDED_PROFILES_SQL = f"""
 SELECT bldg_id, timestamp, out_electricity_total_energy_consumption AS kwh FROM load_profiles
 WHERE bldg_id IN (SELECT selected_bldg_id FROM ({_assigned(False)}))
@@ -824,6 +832,7 @@ def oracle_queries() -> dict[str, str]:
         "archetype_shares": ARCHETYPE_SHARES_SQL,
         "archetype_assignment": ARCHETYPE_ASSIGNMENT_SQL,
         "zip_load": ZIP_LOAD_SQL,
+        "zip_cooling_load": ZIP_COOLING_LOAD_SQL,
         "needed_profiles": NEEDED_PROFILES_SQL,
         "missing_profiles": MISSING_PROFILES_SQL,
         "model_common_year": MODEL_COMMON_YEAR_SQL,
