@@ -162,10 +162,16 @@ def parse_text(text: Column, spark_type: str) -> Column:
     raise ValueError(f"unknown field type {spark_type!r}")
 
 
-def field_value(line: Column, spec: FieldSpec, repair: bool = True) -> Column:
-    """The typed value of one field."""
+def field_value(line: Column, spec: FieldSpec, repair: bool = True, signed: bool = False) -> Column:
+    """The typed value of one field.
+
+    Value fields lose every ``00-`` before parsing, so ``0000-1234`` reads
+    1234; with ``signed`` a zero-padded negative keeps its sign (-1234).
+    """
     text = cut_field(line, spec)
     if repair and repairs_sign(spec):
+        if signed:
+            text = F.regexp_replace(text, r"^0*-", "-")
         text = F.replace(text, F.lit("00-"), F.lit(""))
     return parse_text(text, spec.spark_type)
 
@@ -177,10 +183,10 @@ def scan_fields(lines: DataFrame, specs: list[FieldSpec], line_col: str = "line"
 
 
 def read_export(lines: DataFrame, specs: list[FieldSpec], line_col: str = "line",
-                repair: bool = True, keep_line: bool = False) -> DataFrame:
+                repair: bool = True, keep_line: bool = False, signed: bool = False) -> DataFrame:
     """Typed scan: one column per field, parsed to its layout type."""
     line = F.col(line_col)
-    cols = [field_value(line, s, repair).alias(s.name) for s in specs]
+    cols = [field_value(line, s, repair, signed).alias(s.name) for s in specs]
     if keep_line:
         cols.append(line.alias("_line"))
     return lines.select(*cols)
@@ -204,3 +210,13 @@ def parse_failures(lines: DataFrame, specs: list[FieldSpec], file_name: str,
     return (failed.groupBy(F.col("c.field_name").alias("field_name"))
             .agg(F.count(F.lit(1)).alias("failures"), F.min("c.text").alias("example"))
             .select(F.lit(file_name).alias("file_name"), "field_name", "failures", "example"))
+
+
+def narrowed(df: DataFrame, profile: DataFrame) -> DataFrame:
+    """Cast each profiled column to its narrowest type.
+
+    ``profile`` has one row per column (``column_name``, ``narrow_type``); it is
+    metadata, so it is collected to build one ``select``.
+    """
+    types = {r.column_name: r.narrow_type for r in profile.select("column_name", "narrow_type").collect()}
+    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])

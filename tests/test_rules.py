@@ -224,3 +224,24 @@ def test_property_upsert_idempotent_and_order_free(spark):
     again = merge_latest(ab, b)
     assert rows(ab) == rows(ba) == rows(again)
     assert rows(ab) == [(1, 2023, "70002", "d"), (2, 2022, "70000", "e")]
+
+
+def test_signed_value_repair(spark):
+    spec = fw.FieldSpec("imprv_val", 1, 9, "double")
+    lines = spark.createDataFrame([("0000-1234",), ("000001234",)], "line string")
+    assert [r.imprv_val for r in fw.read_export(lines, [spec], signed=True).collect()] == [-1234.0, 1234.0]
+    assert [r.imprv_val for r in fw.read_export(lines, [spec]).collect()] == [1234.0, 1234.0]
+
+
+def test_narrowed_casts_to_profiled_types(spark, small_dir):
+    from parcel_energy.plans import appraisal
+    props = appraisal.ingest_properties(spark, small_dir)
+    profile = appraisal.narrow_types(spark, small_dir)
+    narrow = fw.narrowed(props, profile)
+    types = dict(narrow.dtypes)
+    expected = {r.column_name: r.narrow_type for r in profile.collect()}
+    assert all(types[c] == t for c, t in expected.items())
+    assert narrow.count() == props.count()
+    same = props.select(*[F.col(c).cast("double") for c in expected]).exceptAll(
+        narrow.select(*[F.col(c).cast("double") for c in expected]))
+    assert same.count() == 0
