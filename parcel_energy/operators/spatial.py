@@ -18,6 +18,9 @@ from parcel_energy.operators.relational import top1
 
 FRACTION_DECIMALS = 9
 DEFAULT_CELLS_PER_SHAPE = 2.0
+# Metres per degree of latitude, and square feet per square metre.
+METRES_PER_DEGREE = 111320.0
+SQFT_PER_SQM = 10.7639
 
 
 def with_shape_columns(df: DataFrame, geom: str = "geometry") -> DataFrame:
@@ -204,3 +207,36 @@ def rectangle_edges(xmin: float, ymin: float, xmax: float, ymax: float) -> tuple
         for a, b in zip(pts, pts[1:]))
     point = f"array(named_struct('x', CAST({xmin!r} AS DOUBLE), 'y', CAST({ymin!r} AS DOUBLE)))"
     return f"array({edges})", point
+
+
+def footprint_sqft(area_deg2, ymin, ymax):
+    """Planar area in squared degrees as square feet at the shape's mid latitude (equirectangular)."""
+    lat = F.radians((ymin + ymax) / 2)
+    return area_deg2 * F.lit(METRES_PER_DEGREE ** 2 * SQFT_PER_SQM) * F.cos(lat)
+
+
+def footprint_area_check(matches: DataFrame, shapes: DataFrame, summary: DataFrame,
+                         low: float = 0.5, high: float = 2.0, accuracy: int = 10000) -> DataFrame:
+    """Per matched home: footprint area in square feet beside the appraised first floor.
+
+    ``ratio`` is footprint over first-floor area.  It is judged against the
+    median ratio of the home's ZIP, which cancels any systematic scale error
+    of the map or the conversion: ``plausible`` is false when the ratio is
+    below ``low`` or above ``high`` times that median, as when a shed, a
+    garage or a neighbour's house was matched.  The medians are one
+    approximate-percentile aggregate per ZIP.
+    """
+    feet = shapes.select("element_type", "osmid",
+                         footprint_sqft(F.col("area"), F.col("ymin"), F.col("ymax")).alias("footprint_sqft"))
+    homes = summary.select("prop_id", "area_1st", "main_area", "num_floors")
+    ratio = F.when(F.col("area_1st") > 0, F.col("footprint_sqft") / F.col("area_1st"))
+    rows = (matches.select("prop_id", "situs_zip", "element_type", "osmid", "building")
+            .join(feet, ["element_type", "osmid"])
+            .join(homes, "prop_id")
+            .withColumn("ratio", ratio))
+    medians = rows.groupBy("situs_zip").agg(F.percentile_approx("ratio", 0.5, accuracy).alias("zip_median_ratio"))
+    relative = F.col("ratio") / F.col("zip_median_ratio")
+    joined = rows.join(medians, rows["situs_zip"].eqNullSafe(medians["situs_zip"]), "left").drop(medians["situs_zip"])
+    return joined.select("prop_id", "situs_zip", "element_type", "osmid", "building", "footprint_sqft",
+                         "area_1st", "main_area", "num_floors", "ratio", "zip_median_ratio",
+                         ((relative >= low) & (relative <= high)).alias("plausible"))

@@ -210,3 +210,9 @@ def features_in_region(spark: SparkSession, data_dir: str, county: str = EXAMPLE
                        F.col("l_osmid").alias("osmid"), F.col("l_building").alias("building"),
                        F.to_json("l_nodes").alias("nodes_json"), F.to_json("l_ways").alias("ways_json"))
     return save(spark, out, "region_footprints", data_dir)
+
+
+def footprint_area_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched footprint area in square feet beside each home's appraised first-floor area."""
+    return sp.footprint_area_check(footprint_matching_frame(spark, data_dir), footprint_shapes(spark, data_dir),
+                                   summary_frame(spark, data_dir))

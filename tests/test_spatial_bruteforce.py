@@ -10,6 +10,7 @@ import json
 import math
 import os
 import struct
+from collections import defaultdict
 
 import pandas as pd
 import pytest
@@ -381,3 +382,36 @@ def test_area_ranked_choice_equals_python(spark, shapes):
     got = {r.prop_id: (r.element_type, r.osmid)
            for r in spatial.best_building_per_parcel_by_area(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_footprint_area_check_follows_its_inputs(spark, shapes):
+    data_dir, _, feet = shapes
+    from parcel_energy.plans.appraisal import summary_frame
+    summary = {r.prop_id: r for r in summary_frame(spark, data_dir).collect()}
+    areas = {(r.element_type, r.osmid): r for r in spatial.footprint_shapes(spark, data_dir).collect()}
+    matches = spatial.footprint_matching(spark, data_dir).collect()
+    got = {r.prop_id: r for r in spatial.footprint_area_check(spark, data_dir).collect()}
+    assert set(got) == {m.prop_id for m in matches}
+    ratios = defaultdict(list)
+    for m in matches:
+        shape = areas[(m.element_type, m.osmid)]
+        lat = math.radians((shape.ymin + shape.ymax) / 2)
+        sqft = shape.area * 111320.0 ** 2 * 10.7639 * math.cos(lat)
+        r = got[m.prop_id]
+        assert math.isclose(r.footprint_sqft, sqft, rel_tol=1e-9, abs_tol=1e-9)
+        first = summary[m.prop_id].area_1st
+        if first:
+            assert math.isclose(r.ratio, sqft / first, rel_tol=1e-9, abs_tol=1e-12)
+            ratios[m.situs_zip].append(r.ratio)
+        else:
+            assert r.ratio is None and r.plausible is None
+    for z, values in ratios.items():
+        values.sort()
+        rows = [r for r in got.values() if r.situs_zip == z]
+        median = rows[0].zip_median_ratio
+        assert all(r.zip_median_ratio == median for r in rows)
+        rank = values.index(median) + 1
+        assert abs(rank - math.ceil(0.5 * len(values))) <= max(1, 0.01 * len(values))
+        for r in rows:
+            if r.ratio is not None:
+                assert r.plausible == (0.5 <= r.ratio / median <= 2.0)
