@@ -48,6 +48,11 @@ def meter_load_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFra
     return meters.load_percentiles(_series(spark, data_dir))
 
 
+def meter_clock_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter group and year: the skipped spring hour and the repeated autumn hour in the series."""
+    return meters.clock_change_report(_series(spark, data_dir))
+
+
 def year_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter group's hourly load on the common calendar, one column per year."""
     return ld.year_overlay(_series(spark, data_dir))

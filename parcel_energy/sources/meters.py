@@ -138,3 +138,41 @@ def load_percentiles(series: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: in
     return (agg.select("spid", "year", "hours",
                        F.explode(F.arrays_zip(qs.alias("q"), F.col("vals").alias("v"))).alias("z"))
             .select("spid", "year", F.col("z.q").alias("q"), F.col("z.v").alias("kwh"), "hours"))
+
+
+def clock_change_report(series: DataFrame) -> DataFrame:
+    """Per meter group and year: the two clock-change hours and what the series holds at each.
+
+    Local clocks skip 02:00 on the second Sunday of March and repeat 01:00 on
+    the first Sunday of November.  ``spring_hour_present`` says whether the
+    series has a row at the skipped hour (it should not); ``fall_back_readings``
+    is how many readings the repeated hour summed (two when both arrived).
+    Dates outside the group's first and last stamp give null.  Years come from
+    the series, so the report is (groups x years) rows.
+    """
+    years = series.groupBy("spid", "year").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+    def first_sunday(month: int):
+        return F.next_day(F.date_sub(F.make_date(F.col("year"), F.lit(month), F.lit(1)), 1), "Sun")
+
+    days = years.select("spid", "year", "lo", "hi",
+                        F.date_add(first_sunday(3), 7).alias("spring_forward_day"),
+                        first_sunday(11).alias("fall_back_day"))
+
+    def at(day: str, hour: int):
+        return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.lit(hour), F.lit(0), F.lit(0))
+
+    spring = days.select("spid", "year", at("spring_forward_day", 2).alias("ts"))
+    fall = days.select("spid", "year", at("fall_back_day", 1).alias("ts"))
+    hours = series.select("spid", "ts", "readings")
+    spring_hit = spring.join(hours, ["spid", "ts"], "left_semi").select("spid", "year", F.lit(True).alias("s_hit"))
+    fall_hit = fall.join(hours, ["spid", "ts"]).select("spid", "year", F.col("readings").alias("f_readings"))
+    out = days.join(spring_hit, ["spid", "year"], "left").join(fall_hit, ["spid", "year"], "left")
+    spring_ts, fall_ts = at("spring_forward_day", 2), at("fall_back_day", 1)
+    def in_range(ts):
+        return (ts >= F.col("lo")) & (ts <= F.col("hi"))
+
+    return out.select(
+        "spid", "year", "spring_forward_day",
+        F.when(in_range(spring_ts), F.coalesce(F.col("s_hit"), F.lit(False))).alias("spring_hour_present"),
+        "fall_back_day",
+        F.when(in_range(fall_ts), F.coalesce(F.col("f_readings"), F.lit(0))).cast("int").alias("fall_back_readings"))

@@ -39,3 +39,30 @@ def test_meter_percentiles(spark, data_root):
     rows = load.meter_load_percentiles_approx(spark, data_dir).collect()
     assert len(rows) == 3 * len(groups)
     _check(groups, rows, "kwh", "hours", lambda r: (r.spid, r.year))
+
+
+def test_clock_change_report(spark, data_root):
+    import datetime as dt
+    data_dir = os.path.join(data_root, "sf0.001")
+    series = duckdb_result(data_dir, f"SELECT spid, ts, readings FROM ({METER_INGEST_SQL})")
+    held = {(int(s), t.to_pydatetime()): int(n) for s, t, n in series.itertuples(index=False)}
+    span = {}
+    for (s, t) in held:
+        lo, hi = span.get((s, t.year), (t, t))
+        span[(s, t.year)] = (min(lo, t), max(hi, t))
+
+    def sunday(year, month, nth):
+        d = dt.date(year, month, 1)
+        d += dt.timedelta(days=(6 - d.weekday()) % 7)
+        return d + dt.timedelta(days=7 * (nth - 1))
+
+    rows = {(r.spid, r.year): r for r in load.meter_clock_changes(spark, data_dir).collect()}
+    assert set(rows) == set(span)
+    for (s, y), (lo, hi) in span.items():
+        r = rows[(s, y)]
+        spring, fall = sunday(y, 3, 2), sunday(y, 11, 1)
+        assert (r.spring_forward_day, r.fall_back_day) == (spring, fall)
+        st = dt.datetime(spring.year, spring.month, spring.day, 2)
+        ft = dt.datetime(fall.year, fall.month, fall.day, 1)
+        assert r.spring_hour_present == ((s, st) in held if lo <= st <= hi else None)
+        assert r.fall_back_readings == (held.get((s, ft), 0) if lo <= ft <= hi else None)
