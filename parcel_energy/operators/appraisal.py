@@ -248,3 +248,28 @@ def drop_constant_columns(summary: DataFrame, keep: Sequence[str] = ("prop_val_y
     """The reduced summary: without columns that carry no information."""
     constant = [r.column_name for r in constant_columns(summary, keep).collect()]
     return summary.drop(*constant)
+
+
+def year_changes(properties: DataFrame, year: int = EXPORT_YEAR, prior: int | None = None,
+                 key: str = "prop_id", line: str = "_line") -> DataFrame:
+    """Fields of properties in both years whose values changed: one row per property and field.
+
+    Each year keeps one row per property (the greatest raw line), then the
+    two years join on the key and every other field is compared null-safely
+    as text.
+    """
+    prior = year - 1 if prior is None else prior
+    fields = [c for c in properties.columns if c not in (key, line, "prop_val_yr")]
+
+    def one_year(y: int) -> DataFrame:
+        rows = properties.where(F.col("prop_val_yr") == y).select(key, *fields, line)
+        return dedupe_by_key(rows, [key], line)
+
+    old, new = one_year(prior).alias("o"), one_year(year).alias("n")
+    pairs = old.join(new, key)
+    diffs = F.array(*[F.struct(F.lit(c).alias("field_name"), F.col(f"o.{c}").cast("string").alias("old_value"),
+                               F.col(f"n.{c}").cast("string").alias("new_value"),
+                               (~F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))).alias("changed"))
+                      for c in fields])
+    return (pairs.select(key, F.explode(F.filter(diffs, lambda d: d["changed"])).alias("d"))
+            .select(key, "d.field_name", "d.old_value", "d.new_value"))

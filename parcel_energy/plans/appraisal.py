@@ -128,6 +128,11 @@ def property_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return versioned.commit(spark, merged, table_dir).drop("_line")
 
 
+def appraisal_year_changes(spark: SparkSession, data_dir: str, year: int = ap.EXPORT_YEAR) -> DataFrame:
+    """Per property in both the prior and the export year, the fields whose values changed."""
+    return ap.year_changes(parsed_export(spark, data_dir, "PROP", keep_line=True), year)
+
+
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted vocabularies of ZIP codes, building types and detail types."""
     props = parsed_export(spark, data_dir, "PROP")

@@ -245,3 +245,14 @@ def test_narrowed_casts_to_profiled_types(spark, small_dir):
     same = props.select(*[F.col(c).cast("double") for c in expected]).exceptAll(
         narrow.select(*[F.col(c).cast("double") for c in expected]))
     assert same.count() == 0
+
+
+def test_year_changes(spark):
+    from parcel_energy.operators.appraisal import year_changes
+    # Made-up property rows for two export years.
+    rows = [(1, 2022, "70000", 100.0, "a"), (1, 2023, "70001", 100.0, "b"), (1, 2023, "70001", 100.0, "b"),
+            (2, 2022, None, 5.0, "c"), (2, 2023, None, 6.0, "d"), (3, 2023, "70000", 1.0, "e")]
+    df = spark.createDataFrame(rows, "prop_id bigint, prop_val_yr smallint, situs_zip string, "
+                                     "appraised_val double, _line string")
+    got = sorted(tuple(r) for r in year_changes(df).collect())
+    assert got == [(1, "situs_zip", "70000", "70001"), (2, "appraised_val", "5.0", "6.0")]
