@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
@@ -34,6 +35,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def scaled_conf(input_bytes: int, partition_bytes: int = 256 << 20, shuffle_factor: float = 2.0) -> dict:
+    """Settings that size partitions for a run over ``input_bytes`` of input.
+
+    Shuffle partitions start at ``shuffle_factor`` times the input over the
+    target partition size (joins and explodes can grow the data), and AQE
+    coalesces them at run time toward ``partition_bytes``; scan splits use the
+    same target.  Skewed join partitions larger than five times the median
+    (and over twice the target) are split.  Broadcasts stay behind Spark's
+    size check, raised to 64 MB for the small key and count tables.
+    """
+    partitions = max(200, math.ceil(input_bytes * shuffle_factor / partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -256,3 +256,12 @@ def test_year_changes(spark):
                                      "appraised_val double, _line string")
     got = sorted(tuple(r) for r in year_changes(df).collect())
     assert got == [(1, "situs_zip", "70000", "70001"), (2, "appraised_val", "5.0", "6.0")]
+
+
+def test_scaled_conf_sizes_partitions():
+    from parcel_energy.session import scaled_conf
+    small = scaled_conf(10 << 20)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = scaled_conf(100 << 40)
+    assert int(big["spark.sql.shuffle.partitions"]) == 2 * (100 << 40) // (256 << 20)
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
