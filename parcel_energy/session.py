@@ -35,7 +35,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def scaled_conf(input_bytes: int, partition_bytes: int = 256 << 20, shuffle_factor: float = 2.0) -> dict:
+def scaled_conf(input_bytes: int, partition_bytes: int = 256 << 20, shuffle_factor: float = 2.0,
+                max_partitions: int = 200_000) -> dict:
     """Settings that size partitions for a run over ``input_bytes`` of input.
 
     Shuffle partitions start at ``shuffle_factor`` times the input over the
@@ -43,9 +44,11 @@ def scaled_conf(input_bytes: int, partition_bytes: int = 256 << 20, shuffle_fact
     coalesces them at run time toward ``partition_bytes``; scan splits use the
     same target.  Skewed join partitions larger than five times the median
     (and over twice the target) are split.  Broadcasts stay behind Spark's
-    size check, raised to 64 MB for the small key and count tables.
+    size check, raised to 64 MB for the small key and count tables.  The
+    partition count is capped at ``max_partitions``: map tasks times reduce
+    partitions is the number of shuffle blocks, which must stay manageable.
     """
-    partitions = max(200, math.ceil(input_bytes * shuffle_factor / partition_bytes))
+    partitions = min(max_partitions, max(200, math.ceil(input_bytes * shuffle_factor / partition_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),

@@ -263,5 +263,6 @@ def test_scaled_conf_sizes_partitions():
     small = scaled_conf(10 << 20)
     assert small["spark.sql.shuffle.partitions"] == "200"
     big = scaled_conf(100 << 40)
-    assert int(big["spark.sql.shuffle.partitions"]) == 2 * (100 << 40) // (256 << 20)
+    assert big["spark.sql.shuffle.partitions"] == "200000"
+    assert int(scaled_conf(1 << 40)["spark.sql.shuffle.partitions"]) == 2 * (1 << 40) // (256 << 20)
     assert big["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
