@@ -165,3 +165,30 @@ def scaling(typical: DataFrame) -> DataFrame:
     return out.select("spid", "hours",
                       F.when(F.col("mm") != 0, F.col("my") / F.col("mm")).alias("scale"),
                       F.when(~F.isnan("r"), F.col("r")).alias("correlation"))
+
+
+def is_spring_forward_hour(ts: Column) -> Column:
+    """The local hour that does not exist: 02:00 on the second Sunday of March."""
+    return ((F.month(ts) == 3) & (F.dayofweek(ts) == 1) & F.dayofmonth(ts).between(8, 14)
+            & (F.hour(ts) == 2))
+
+
+def gap_fill(series: DataFrame) -> DataFrame:
+    """Every hour of each group's span with missing or null kWh filled from its typical hour.
+
+    The span is the group's first to last stamp, hour by hour, without the
+    spring-forward hour that local clocks skip.  A hole takes the mean of
+    the group's non-null readings at the same month, day and hour in other
+    years; ``filled`` marks it.  Output grows with groups x hours.
+    """
+    bounds = series.groupBy("spid").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+    spine = (bounds.select("spid", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("ts"))
+             .where(~is_spring_forward_hour(F.col("ts"))))
+    rows = spine.join(series.select("spid", "ts", "kwh"), ["spid", "ts"], "left")
+    typical = (series.where(F.col("kwh").isNotNull())
+               .groupBy("spid", common_year(F.col("ts")).alias("slot"))
+               .agg(F.avg("kwh").alias("typical_kwh")))
+    joined = rows.withColumn("slot", common_year(F.col("ts"))).join(typical, ["spid", "slot"], "left")
+    hole = F.col("kwh").isNull()
+    return joined.select("spid", "ts", F.coalesce("kwh", "typical_kwh").alias("kwh"),
+                         (hole & F.col("typical_kwh").isNotNull()).alias("filled"))

@@ -53,6 +53,11 @@ def meter_clock_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return meters.clock_change_report(_series(spark, data_dir))
 
 
+def meter_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly metered load per group with holes filled from the group's typical hour."""
+    return ld.gap_fill(_series(spark, data_dir))
+
+
 def year_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter group's hourly load on the common calendar, one column per year."""
     return ld.year_overlay(_series(spark, data_dir))

@@ -66,3 +66,40 @@ def test_clock_change_report(spark, data_root):
         ft = dt.datetime(fall.year, fall.month, fall.day, 1)
         assert r.spring_hour_present == ((s, st) in held if lo <= st <= hi else None)
         assert r.fall_back_readings == (held.get((s, ft), 0) if lo <= ft <= hi else None)
+
+
+def test_gap_fill(spark, data_root):
+    import datetime as dt
+    from collections import defaultdict
+    data_dir = os.path.join(data_root, "sf0.001")
+    series = duckdb_result(data_dir, f"SELECT spid, ts, kwh FROM ({METER_INGEST_SQL})")
+    held, slots, span = {}, defaultdict(list), {}
+    for s, t, k in series.itertuples(index=False):
+        s, t = int(s), t.to_pydatetime()
+        k = None if k != k else float(k)
+        held[(s, t)] = k
+        if k is not None:
+            slots[(s, t.month, t.day, t.hour)].append(k)
+        lo, hi = span.get(s, (t, t))
+        span[s] = (min(lo, t), max(hi, t))
+    got = {(r.spid, r.ts): r for r in load.meter_gap_fill(spark, data_dir).collect()}
+    expected_keys = set()
+    for s, (lo, hi) in span.items():
+        t = lo
+        while t <= hi:
+            skipped = t.month == 3 and t.weekday() == 6 and 8 <= t.day <= 14 and t.hour == 2
+            if not skipped:
+                expected_keys.add((s, t))
+            t += dt.timedelta(hours=1)
+    assert set(got) == expected_keys
+    for key, r in got.items():
+        s, t = key
+        k = held.get(key)
+        if k is not None:
+            assert r.kwh == k and not r.filled
+        else:
+            values = slots.get((s, t.month, t.day, t.hour))
+            if values:
+                assert r.filled and abs(r.kwh - sum(values) / len(values)) <= 1e-9 * max(1, abs(r.kwh))
+            else:
+                assert r.kwh is None and not r.filled
