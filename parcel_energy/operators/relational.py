@@ -143,3 +143,33 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, count_name: str)
                     (F.col("lo") + F.col("bin") * w).alias("bin_end"),
                     F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name))
             .where(F.col("bin_start").isNotNull()))
+
+
+def lookup_by_key(df: DataFrame, key: str, values) -> DataFrame:
+    """Rows whose ``key`` is one of ``values`` (a scalar or a list)."""
+    values = list(values) if isinstance(values, (list, tuple, set, frozenset)) else [values]
+    return df.where(F.col(key).isin(values))
+
+
+def count_where(df: DataFrame, condition: Column | str) -> int:
+    """How many rows satisfy ``condition`` (a Column or SQL text); one aggregate job."""
+    cond = F.expr(condition) if isinstance(condition, str) else condition
+    return int(df.agg(F.count_if(cond).alias("n")).first().n)
+
+
+def flag_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[Order], flag: str = "repeated") -> DataFrame:
+    """Mark every row after the first of its key, in the given order (nulls last).
+
+    The first row of each key is found with an aggregation (combined map-side,
+    so a hot key is not gathered into one task) and joined back.
+    """
+    ordered = df.withColumn("_order", order_key(order))
+    first = ordered.groupBy(*keys).agg(F.min("_order").alias("_first"))
+    cond = [ordered[k].eqNullSafe(first[k]) for k in keys]
+    joined = ordered.join(first, cond, "left").select(ordered["*"], first["_first"])
+    return joined.withColumn(flag, F.col("_order") != F.col("_first")).drop("_order", "_first")
+
+
+def nth_rows(df: DataFrame, order: Sequence[Column | str], offset: int = 0, n: int = 1) -> DataFrame:
+    """``n`` rows starting at position ``offset`` of a total order (a preview or an i-th row)."""
+    return df.orderBy(*order).offset(offset).limit(n)
