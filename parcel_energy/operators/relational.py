@@ -173,3 +173,23 @@ def flag_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[Order], fla
 def nth_rows(df: DataFrame, order: Sequence[Column | str], offset: int = 0, n: int = 1) -> DataFrame:
     """``n`` rows starting at position ``offset`` of a total order (a preview or an i-th row)."""
     return df.orderBy(*order).offset(offset).limit(n)
+
+
+def pivot_values(df: DataFrame, index: Sequence[str], column: str, values: Sequence, value: str,
+                 on_duplicate: str = "raise", prefix: str = "") -> DataFrame:
+    """One row per ``index`` and one column per listed value of ``column``, holding ``value``.
+
+    Every cell should come from at most one row.  With ``on_duplicate='raise'``
+    a repeated cell raises ``ValueError`` (found by one aggregate job); with
+    ``'sum'`` repeated cells are added up.
+    """
+    if on_duplicate not in ("raise", "sum"):
+        raise ValueError("on_duplicate must be 'raise' or 'sum'")
+    if on_duplicate == "raise":
+        repeated = (df.where(F.col(column).isin(list(values)))
+                    .groupBy(*index, column).count().where(F.col("count") > 1).limit(1).collect())
+        if repeated:
+            raise ValueError(f"repeated cell in pivot: {repeated[0].asDict()}")
+    pick = F.sum if on_duplicate == "sum" else F.max
+    return df.groupBy(*index).agg(
+        *[pick(F.when(F.col(column) == v, F.col(value))).alias(f"{prefix}{v}") for v in values])

@@ -277,3 +277,15 @@ def test_relational_helpers(spark):
     flags = {r.v: r.repeated for r in flag_repeats(df, ["k"], [(F.col("o"), True), (F.col("v"), True)]).collect()}
     assert flags == {"b": False, "a": True, "c": False, "e": False, "d": True}
     assert [r.v for r in nth_rows(df, [F.col("o"), F.col("v")], offset=1, n=2).collect()] == ["e", "d"]
+
+
+def test_pivot_values_duplicates(spark):
+    import pytest
+    from parcel_energy.operators.relational import pivot_values
+    df = spark.createDataFrame([(1, 2017, 1.0), (1, 2018, 2.0), (1, 2018, 3.0), (2, 2017, 4.0)],
+                               "spid bigint, year int, kwh double")
+    with pytest.raises(ValueError):
+        pivot_values(df, ["spid"], "year", [2017, 2018], "kwh")
+    got = {r.spid: (r.kwh_2017, r.kwh_2018) for r in
+           pivot_values(df, ["spid"], "year", [2017, 2018], "kwh", on_duplicate="sum", prefix="kwh_").collect()}
+    assert got == {1: (1.0, 5.0), 2: (4.0, None)}
