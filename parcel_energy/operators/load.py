@@ -192,3 +192,25 @@ def gap_fill(series: DataFrame) -> DataFrame:
     hole = F.col("kwh").isNull()
     return joined.select("spid", "ts", F.coalesce("kwh", "typical_kwh").alias("kwh"),
                          (hole & F.col("typical_kwh").isNotNull()).alias("filled"))
+
+
+def peak_hours(mvm: DataFrame, years: Sequence[int] = METER_YEARS) -> DataFrame:
+    """Per group and year: the metered peak hour and the modelled peak hour, each with both loads.
+
+    Rows are (group, year, hour) after unpivoting the year columns; each peak
+    is a top-1 aggregation (ties to the earliest hour), so no group is
+    gathered into one task.  A year without metered values has no row.
+    """
+    from parcel_energy.operators.relational import top1
+    long = mvm.select("spid", "ts", "modelled_kwh", F.explode(F.array(*[
+        F.struct(F.lit(y).alias("year"), F.col(f"kwh_{y}").alias("kwh")) for y in years])).alias("y")) \
+        .select("spid", F.col("y.year").alias("year"), "ts", F.col("y.kwh").alias("kwh"), "modelled_kwh")
+    metered = top1(long.where(F.col("kwh").isNotNull()), ["spid", "year"],
+                   [(F.col("kwh"), False), (F.unix_micros(F.col("ts").cast("timestamp")), True)])
+    modelled = top1(long.where(F.col("kwh").isNotNull() & F.col("modelled_kwh").isNotNull()), ["spid", "year"],
+                    [(F.col("modelled_kwh"), False), (F.unix_micros(F.col("ts").cast("timestamp")), True)])
+    m = metered.select("spid", "year", F.col("ts").alias("metered_peak_ts"), F.col("kwh").alias("metered_peak_kwh"),
+                       F.col("modelled_kwh").alias("modelled_at_metered_peak"))
+    d = modelled.select("spid", "year", F.col("ts").alias("modelled_peak_ts"),
+                        F.col("modelled_kwh").alias("modelled_peak_kwh"), F.col("kwh").alias("metered_at_modelled_peak"))
+    return m.join(d, ["spid", "year"], "left")

@@ -163,6 +163,11 @@ def typical_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return _typical(spark, data_dir)
 
 
+def meter_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per single-family meter group and year: metered and modelled peak hours with both loads."""
+    return ld.peak_hours(_model_vs_meter(spark, data_dir))
+
+
 def compare_regions(spark: SparkSession, data_dir: str, zip_a: str = EXAMPLE_ZIP_A,
                     zip_b: str = EXAMPLE_ZIP_B) -> DataFrame:
     """Typical metered and modelled load of two ZIPs side by side."""

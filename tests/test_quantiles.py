@@ -103,3 +103,23 @@ def test_gap_fill(spark, data_root):
                 assert r.filled and abs(r.kwh - sum(values) / len(values)) <= 1e-9 * max(1, abs(r.kwh))
             else:
                 assert r.kwh is None and not r.filled
+
+
+def test_peak_hours(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    rows = load.model_vs_meter(spark, data_dir).collect()
+    expected = {}
+    for y in (2017, 2018, 2019, 2020, 2021):
+        groups = {}
+        for r in rows:
+            if r[f"kwh_{y}"] is not None:
+                groups.setdefault(r.spid, []).append((r.ts, r[f"kwh_{y}"], r.modelled_kwh))
+        for spid, vals in groups.items():
+            ts, kwh, mod = min(vals, key=lambda v: (-v[1], v[0]))
+            both = [v for v in vals if v[2] is not None]
+            peak = min(both, key=lambda v: (-v[2], v[0])) if both else (None, None, None)
+            expected[(spid, y)] = (ts, kwh, mod, peak[0], peak[2], peak[1])
+    got = {(r.spid, r.year): (r.metered_peak_ts, r.metered_peak_kwh, r.modelled_at_metered_peak,
+                              r.modelled_peak_ts, r.modelled_peak_kwh, r.metered_at_modelled_peak)
+           for r in load.meter_peak_hours(spark, data_dir).collect()}
+    assert got == expected
