@@ -107,6 +107,8 @@ def copy_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     shuffled = rows.where("maybe")
     groups = shuffled.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
                                             F.count("*").alias("group_size"))
+    # Stored first, the groups leave Spark free to split a large one in the join.
+    groups = saved(spark, groups, "copy-groups")
     grouped = shuffled.join(groups, "digest").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), "digest")

@@ -91,7 +91,9 @@ def near_groups(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE, di
     prints = saved(spark, prints.join(linked, prints["fingerprint"] == linked["node"], "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")), "linked-fingerprints")
     roots = prints.groupBy("root").agg(F.min("least").alias("keep"))
-    return rows.join(prints.join(roots, "root").select("fingerprint", "keep"), "fingerprint")
+    # Stored first, the groups leave Spark free to split a common fingerprint in the join.
+    keepers = saved(spark, prints.join(roots, "root").select("fingerprint", "keep"), "near-groups")
+    return rows.join(keepers, "fingerprint")
 
 
 def keep_one_of_near(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE,
