@@ -233,11 +233,13 @@ def single_family_summary(tables: Appraisal, zip_codes=None,
 def constant_columns(summary: DataFrame, keep: Sequence[str] = ("prop_val_yr",)) -> DataFrame:
     """Summary columns holding at most one distinct non-null value.
 
-    One aggregation of ``count(distinct)`` per column; the result is one row
-    per constant column with its count (0 when the column is all null).
+    The least and greatest value of every column tell whether there is more than
+    one; the result is one row per constant column with its count (0 when the
+    column is all null).
     """
     cols = [c for c in summary.columns if c not in keep]
-    counts = summary.agg(*[F.count_distinct(F.col(c)).alias(c) for c in cols])
+    counts = summary.agg(*[F.when(F.min(c).isNull(), 0).when(F.min(c) == F.max(c), 1).otherwise(2).alias(c)
+                           for c in cols])
     stacked = counts.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("bigint").alias("distinct_values"))
         for c in cols])).alias("s")).select("s.*")

@@ -80,14 +80,17 @@ def key_repeats(df: DataFrame, table_name: str, key_name: str, key_cols: Sequenc
 def sorted_vocabulary(df: DataFrame, kind: str, value: str) -> DataFrame:
     """Distinct values of one column numbered from 1 in code-point order, null last.
 
-    The distinct set is a vocabulary (codes, ZIPs), so the final numbering
-    window runs over that small set only.
+    Values are numbered among those with the same first three characters, after
+    the number of values with smaller ones, so a long vocabulary is sorted in parts.
     """
     from pyspark.sql import Window
-    distinct = df.select(F.col(value).alias("value")).distinct()
-    w = Window.orderBy(F.col("value").asc_nulls_last())
-    return distinct.select(F.lit(kind).alias("kind"), "value",
-                           F.row_number().over(w).cast("int").alias("position"))
+    distinct = df.select(F.col(value).alias("value")).distinct().withColumn("head", F.substring("value", 1, 3))
+    by_head = Window.orderBy(F.col("head").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    before = distinct.groupBy("head").agg(F.count("*").alias("n")).select(
+        F.col("head").alias("_head"), F.coalesce(F.sum("n").over(by_head), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("head").orderBy("value"))
+    return (distinct.withColumn("place", place).join(before, F.col("head").eqNullSafe(F.col("_head")))
+            .select(F.lit(kind).alias("kind"), "value", (F.col("before") + F.col("place")).cast("int").alias("position")))
 
 
 def fixed_histogram(df: DataFrame, value: str, group_cols: Sequence[str], width: float,
@@ -145,18 +148,6 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, count_name: str)
             .where(F.col("bin_start").isNotNull()))
 
 
-def lookup_by_key(df: DataFrame, key: str, values) -> DataFrame:
-    """Rows whose ``key`` is one of ``values`` (a scalar or a list)."""
-    values = list(values) if isinstance(values, (list, tuple, set, frozenset)) else [values]
-    return df.where(F.col(key).isin(values))
-
-
-def count_where(df: DataFrame, condition: Column | str) -> int:
-    """How many rows satisfy ``condition`` (a Column or SQL text); one aggregate job."""
-    cond = F.expr(condition) if isinstance(condition, str) else condition
-    return int(df.agg(F.count_if(cond).alias("n")).first().n)
-
-
 def flag_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[Order], flag: str = "repeated") -> DataFrame:
     """Mark every row after the first of its key, in the given order (nulls last).
 
@@ -170,11 +161,6 @@ def flag_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[Order], fla
     return joined.withColumn(flag, F.col("_order") != F.col("_first")).drop("_order", "_first")
 
 
-def nth_rows(df: DataFrame, order: Sequence[Column | str], offset: int = 0, n: int = 1) -> DataFrame:
-    """``n`` rows starting at position ``offset`` of a total order (a preview or an i-th row)."""
-    return df.orderBy(*order).offset(offset).limit(n)
-
-
 def pivot_values(df: DataFrame, index: Sequence[str], column: str, values: Sequence, value: str,
                  on_duplicate: str = "raise", prefix: str = "") -> DataFrame:
     """One row per ``index`` and one column per listed value of ``column``, holding ``value``.

@@ -153,39 +153,31 @@ def stage_counts(stage: str, df: DataFrame) -> DataFrame:
         (F.col("rows") - F.col("distinct_footprints")).alias("repeated_footprints"))
 
 
-def stable_assignment(fractions: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def stable_assignment(fractions: DataFrame) -> DataFrame:
     """Greedy one-to-one assignment by descending rounded fraction.
 
     The greedy pass over all pairs in global order picks exactly the pairs
     that are, at some point, the best remaining pair of both their parcel and
     their footprint.  Each round therefore takes every mutually-best pair at
     once, then drops the other pairs of the parcels and footprints it used; it
-    repeats until no pair remains.  Every round is two aggregations and two
-    anti-joins; lineage is cut with ``checkpoint`` every few rounds.
+    repeats until no pair remains.  Both tables are checkpointed every round, so
+    a round costs the same however many came before.
     """
     from parcel_energy.session import storage_root
     storage_root(fractions.sparkSession)
     order = F.struct(-_rounded(), F.col("prop_id"), F.col("element_type"), F.col("osmid"))
-    remaining = fractions.select("*", order.alias("_rank"))
-    chosen = None
-    rounds = 0
-    while True:
+    remaining = fractions.select("*", order.alias("_rank")).checkpoint()
+    chosen = remaining.limit(0)
+    while not remaining.isEmpty():
         best_p = remaining.groupBy("prop_id").agg(F.min("_rank").alias("_rank"))
         best_f = remaining.groupBy("element_type", "osmid").agg(F.min("_rank").alias("_rank"))
         picked = (remaining.join(best_p, ["prop_id", "_rank"], "left_semi")
-                  .join(best_f, ["element_type", "osmid", "_rank"], "left_semi"))
-        picked = picked.checkpoint() if rounds % checkpoint_every == 0 else picked
-        if picked.isEmpty():
-            break
-        chosen = picked if chosen is None else chosen.unionByName(picked)
+                  .join(best_f, ["element_type", "osmid", "_rank"], "left_semi")
+                  .select(remaining.columns).checkpoint())
+        chosen = chosen.unionByName(picked).coalesce(chosen.sparkSession.sparkContext.defaultParallelism).checkpoint()
         remaining = (remaining.join(picked.select("prop_id"), "prop_id", "left_anti")
-                     .join(picked.select("element_type", "osmid"), ["element_type", "osmid"], "left_anti"))
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            remaining = remaining.checkpoint()
-            chosen = chosen.checkpoint()
-    if chosen is None:
-        return fractions.limit(0)
+                     .join(picked.select("element_type", "osmid"), ["element_type", "osmid"], "left_anti")
+                     .checkpoint())
     return chosen.select(*fractions.columns)
 
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcel_energy.operators.appraisal import Appraisal
-from parcel_energy.session import storage_root
+from parcel_energy.session import fresh_path, output_root
 from parcel_energy.sources import fixed_width as fw
+from parcel_energy.sources import versioned
 from parcel_energy.sources.tables import read_table, save_and_reload
 
 
@@ -23,7 +23,7 @@ def output_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     same inputs replaces its earlier copy.
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
-    return os.path.join(storage_root(spark), "tables", tag, name)
+    return os.path.join(output_root(spark), tag, name)
 
 
 def save(spark: SparkSession, df: DataFrame, name: str, data_dir: str) -> DataFrame:
@@ -31,24 +31,24 @@ def save(spark: SparkSession, df: DataFrame, name: str, data_dir: str) -> DataFr
     return save_and_reload(spark, df, output_dir(spark, name, data_dir))
 
 
-_STAGED: dict[tuple[str, str, str], str] = {}
+_STAGED: dict[tuple[str, str, str, str], str] = {}
 _STAGED_LOCK = threading.Lock()
 
 
 def staged(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """``build()`` written once per application as Parquet, then read from storage.
+    """``build()`` written once per application and state of the inputs, then read from storage.
 
     Stages shared by many jobs (parsed exports, the home summary, the
     assignment table) are computed once and read back as compact Parquet
     scans: later jobs skip the recomputation, keep pushdown and size
-    statistics, and their plans stay small.  Each application writes to fresh
-    folders, so a stage never outlives the inputs it was built from.
+    statistics, and their plans stay small.  Once an input table changes, stages
+    are built anew, in fresh folders.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
+    key = (spark.sparkContext.applicationId, data_dir, versioned.state_of(spark, data_dir), name)
     with _STAGED_LOCK:
         path = _STAGED.get(key)
     if path is None:
-        path = os.path.join(storage_root(spark), "stages", f"{name}-{uuid.uuid4().hex[:12]}")
+        path = fresh_path(spark, name)
         build().write.mode("overwrite").parquet(path)
         with _STAGED_LOCK:
             _STAGED[key] = path

@@ -21,12 +21,17 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "parcel_energy", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package defaults."""
+    """Create (or reuse) a session with the package defaults.
+
+    Without ``shuffle_partitions``, Spark's own setting holds; see ``scaled_conf``
+    to size it from the input.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -35,8 +40,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def scaled_conf(input_bytes: int, partition_bytes: int = 256 << 20, shuffle_factor: float = 2.0,
-                max_partitions: int = 200_000) -> dict:
+def scaled_conf(input_bytes: int, partition_bytes: int = 256 << 20, shuffle_factor: float = 2.0) -> dict:
     """Settings that size partitions for a run over ``input_bytes`` of input.
 
     Shuffle partitions start at ``shuffle_factor`` times the input over the
@@ -44,11 +48,9 @@ def scaled_conf(input_bytes: int, partition_bytes: int = 256 << 20, shuffle_fact
     coalesces them at run time toward ``partition_bytes``; scan splits use the
     same target.  Skewed join partitions larger than five times the median
     (and over twice the target) are split.  Broadcasts stay behind Spark's
-    size check, raised to 64 MB for the small key and count tables.  The
-    partition count is capped at ``max_partitions``: map tasks times reduce
-    partitions is the number of shuffle blocks, which must stay manageable.
+    size check, raised to 64 MB for the small key and count tables.
     """
-    partitions = min(max_partitions, max(200, math.ceil(input_bytes * shuffle_factor / partition_bytes)))
+    partitions = max(200, math.ceil(input_bytes * shuffle_factor / partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
@@ -60,33 +62,31 @@ def scaled_conf(input_bytes: int, partition_bytes: int = 256 << 20, shuffle_fact
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, the same in every application.
 
-    Written tables and checkpoints go below it, so every executor sees them.
+    Scratch tables and checkpoints go below it, so every executor sees them.
     Only a local-mode session without the setting gets a fresh folder of its
     own; a cluster session must name a shared folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        try:
-            configured = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            configured = None
-    if not configured:
-        if not sc.master.startswith("local"):
+    root = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = sc.getCheckpointDir()
+    if not root:
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        configured = tempfile.mkdtemp(prefix="parcel-energy-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+        root = tempfile.mkdtemp(prefix="parcel-energy-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Location of a named output table under the shared storage folder."""
-    return os.path.join(storage_root(spark), "tables", name)
+def output_root(spark: SparkSession) -> str:
+    """The folder of stored tables, which later applications find again.
+
+    ``spark.parcel_energy.output.dir`` names it; by default it is ``tables`` below ``storage_root``.
+    """
+    return spark.conf.get("spark.parcel_energy.output.dir", None) or os.path.join(storage_root(spark), "tables")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:

@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 CROSSWALK_COLUMNS = {"GEOID_ZCTA5_20": "zcta_geoid", "GEOID_COUNTY_20": "county_geoid",
                      "NAMELSAD_COUNTY_20": "county_name", "AREALAND_PART": "land_part_m2"}
 
-# Parcel feature properties copied from a GeoJSON page, and their names here.
-PARCEL_PROPERTIES = {"OBJECTID": "objectid", "PROP_ID": "prop_id", "geo_id": "geo_id",
-                     "situs_num": "situs_num", "situs_street": "situs_street", "situs_zip": "situs_zip",
-                     "legal_desc": "legal_desc", "tcad_acres": "acres", "SHAPE.STArea()": "shape_area",
-                     "SHAPE.STLength()": "shape_length"}
+# Columns of the parcel table that are not text.
+PARCEL_TYPES = {"objectid": "bigint", "prop_id": "bigint", "acres": "double", "shape_area": "double",
+                "shape_length": "double"}
 
 
 def read_crosswalk(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
@@ -33,45 +31,41 @@ def read_crosswalk(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
     return raw.select(*cols)
 
 
-def read_meter_csv(spark: SparkSession, path: str, group_label: str | None = None) -> DataFrame:
+def read_meter_csv(spark: SparkSession, path: str, labels: DataFrame) -> DataFrame:
     """Meter exports with columns ``-<spid> kWh DateTime``, ``-<spid> kWh Value`` and a spare field.
 
     The header is skipped and columns are taken by position, so a row carrying
     one more field than the header lands it in ``extra``.  The meter group id
-    comes from the file name's first number, the arrival time from the file's
-    modification time.
+    comes from the file name's first number, its label from ``labels(spid, group_label)``,
+    the arrival time from the file's modification time.
     """
     schema = "reading_time string, kwh_value string, extra string"
     raw = (spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(path)
            .select("*", "_metadata.file_name", "_metadata.file_modification_time"))
     spid = F.regexp_extract(F.col("file_name"), r"([0-9]+)", 1).try_cast("bigint")
-    return raw.select(
-        spid.alias("spid"),
-        F.lit(group_label).cast("string").alias("group_label"),
+    return raw.withColumn("spid", spid).join(labels.select("spid", "group_label"), "spid", "left").select(
+        "spid", "group_label",
         F.btrim(F.col("reading_time")).alias("reading_time"),
         F.btrim(F.col("kwh_value")).try_cast("double").alias("kwh_value"),
         F.col("extra"),
         F.col("file_modification_time").cast("timestamp_ntz").alias("received_at"))
 
 
-def read_geojson_pages(spark: SparkSession, path: str) -> DataFrame:
+def read_geojson_pages(spark: SparkSession, path: str, properties: dict[str, str]) -> DataFrame:
     """Parcel features stacked from GeoJSON FeatureCollection pages (one document per file).
 
     A page is a bounded document (the map service pages at 1,000 features), read
     whole and parsed with an explicit schema: the geometry stays GeoJSON text,
     as in the parcel table, so the shape parser and its quarantine apply
-    unchanged; properties are read as text and typed here.
+    unchanged.  ``properties`` maps the service's property names to the parcel
+    table's columns; they are read as text and typed here.
     """
     page_schema = "struct<features: array<struct<geometry: string, properties: map<string, string>>>>"
     pages = spark.read.option("wholetext", True).text(path)
     features = pages.select(F.explode(F.from_json("value", page_schema)["features"]).alias("f"))
     cols = []
-    for src, dst in PARCEL_PROPERTIES.items():
-        value = F.try_element_at(F.col("f.properties"), F.lit(src))
-        if dst in ("objectid", "prop_id"):
-            value = value.try_cast("bigint")
-        elif dst in ("acres", "shape_area", "shape_length"):
-            value = value.try_cast("double")
+    for src, dst in properties.items():
+        value = F.try_element_at(F.col("f.properties"), F.lit(src)).try_cast(PARCEL_TYPES.get(dst, "string"))
         cols.append(value.alias(dst))
     return features.select(*cols, F.col("f.geometry").alias("geometry"))
 

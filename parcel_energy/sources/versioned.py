@@ -72,11 +72,14 @@ def commit(spark: SparkSession, df: DataFrame, table_dir: str) -> DataFrame:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a manifest), replacing an earlier one."""
+    """Write a small new text file (a manifest), which readers see whole or not at all."""
     fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
+    _, part = _fs(spark, f"{path}.part")
+    out = fs.create(part, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if not fs.rename(part, jpath):
+        raise OSError(f"cannot put {path} in place")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -90,6 +93,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def state_of(spark: SparkSession, folder: str) -> str:
+    """A text that changes when a table in ``folder`` is replaced or gains files."""
+    fs, jpath = _fs(spark, folder)
+    tables = sorted(f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(jpath))
+    return f"{fs.getContentSummary(jpath).getLength()} {tables}"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     fs, jpath = _fs(spark, folder)

@@ -69,17 +69,25 @@ def current_months(spark: SparkSession, table_dir: str) -> dict[str, str]:
     names = [n for n in versioned.list_names(spark, f"{table_dir.rstrip('/')}/{MANIFESTS}") if n.endswith(".json")]
     if not names:
         return {}
-    return json.loads(versioned.read_text(spark, f"{table_dir.rstrip('/')}/{MANIFESTS}/{names[-1]}"))
+    return json.loads(versioned.read_text(spark, f"{table_dir.rstrip('/')}/{MANIFESTS}/{names[-1]}"))["months"]
 
 
 def _read_months(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     return spark.read.schema(STATE_SCHEMA).parquet(*paths) if paths else None
 
 
-def _apply_batch(table_dir: str, quarantine_dir: str):
+def _stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Spark gave the stream when its checkpoint folder was new."""
+    return json.loads(versioned.read_text(spark, f"{checkpoint_dir.rstrip('/')}/metadata"))["id"]
+
+
+def _apply_batch(table_dir: str, quarantine_dir: str, checkpoint_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if versioned.path_exists(spark, _manifest_path(table_dir, batch_id)):
+        stream, manifest = _stream_id(spark, checkpoint_dir), _manifest_path(table_dir, batch_id)
+        if versioned.path_exists(spark, manifest):
+            if json.loads(versioned.read_text(spark, manifest))["stream"] != stream:
+                raise ValueError(f"{table_dir} holds batch {batch_id} of another stream; was its checkpoint folder lost?")
             return
         parsed = meters.with_reading_ts(batch)
         parsed.where(F.col("ts").isNull()).drop("ts").write.mode("overwrite").parquet(
@@ -95,7 +103,7 @@ def _apply_batch(table_dir: str, quarantine_dir: str):
             out = f"{table_dir.rstrip('/')}/batch={batch_id:010d}"
             merged.write.mode("overwrite").partitionBy("month").parquet(out)
             mapping.update({m: f"{out}/month={m}" for m in touched})
-        versioned.write_text(spark, _manifest_path(table_dir, batch_id), json.dumps(mapping, sort_keys=True))
+        versioned.write_text(spark, manifest, json.dumps({"stream": stream, "months": mapping}, sort_keys=True))
     return apply
 
 
@@ -109,7 +117,7 @@ def run_meter_upsert(spark: SparkSession, landing_dir: str, table_dir: str, chec
     """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing_dir))
-    query = (stream.writeStream.foreachBatch(_apply_batch(table_dir, quarantine_dir))
+    query = (stream.writeStream.foreachBatch(_apply_batch(table_dir, quarantine_dir, checkpoint_dir))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()

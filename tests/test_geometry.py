@@ -122,3 +122,18 @@ def test_shed_beats_house_unless_ranked_by_area(spark):
     homes = spark.createDataFrame([(1,)], "prop_id bigint")
     assert sp.best_building_per_parcel(best, homes).first().osmid == 2
     assert sp.best_building_per_parcel(best, homes, rank_by="area").first().osmid == 1
+
+
+def test_stable_assignment_follows_a_long_chain(spark):
+    """Terraced houses: each footprint prefers the parcel that its neighbour takes first."""
+    pairs = []
+    for i in range(20):
+        pairs += [(i, "way", i, 0.9 - i / 50), (i + 1, "way", i, 0.89 - i / 50)]
+    fractions = spark.createDataFrame(
+        pairs, "prop_id bigint, element_type string, osmid bigint, overlap_fraction double")
+    taken, expected = set(), set()
+    for prop, kind, osm, _ in sorted(pairs, key=lambda p: -p[3]):
+        if ("p", prop) not in taken and ("f", osm) not in taken:
+            taken |= {("p", prop), ("f", osm)}
+            expected.add((prop, osm))
+    assert {(r.prop_id, r.osmid) for r in sp.stable_assignment(fractions).collect()} == expected

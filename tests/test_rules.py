@@ -263,20 +263,17 @@ def test_scaled_conf_sizes_partitions():
     small = scaled_conf(10 << 20)
     assert small["spark.sql.shuffle.partitions"] == "200"
     big = scaled_conf(100 << 40)
-    assert big["spark.sql.shuffle.partitions"] == "200000"
+    assert int(big["spark.sql.shuffle.partitions"]) == 2 * (100 << 40) // (256 << 20)
     assert int(scaled_conf(1 << 40)["spark.sql.shuffle.partitions"]) == 2 * (1 << 40) // (256 << 20)
     assert big["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
 
 
 def test_relational_helpers(spark):
-    from parcel_energy.operators.relational import count_where, flag_repeats, lookup_by_key, nth_rows
+    from parcel_energy.operators.relational import flag_repeats
     df = spark.createDataFrame([(1, "a", 3), (1, "b", 1), (2, "c", 5), (None, "d", 2), (None, "e", 1)],
                                "k bigint, v string, o int")
-    assert sorted(r.v for r in lookup_by_key(df, "k", [1]).collect()) == ["a", "b"]
-    assert count_where(df, "o > 1") == 3 and count_where(df, F.col("k").isNull()) == 2
     flags = {r.v: r.repeated for r in flag_repeats(df, ["k"], [(F.col("o"), True), (F.col("v"), True)]).collect()}
     assert flags == {"b": False, "a": True, "c": False, "e": False, "d": True}
-    assert [r.v for r in nth_rows(df, [F.col("o"), F.col("v")], offset=1, n=2).collect()] == ["e", "d"]
 
 
 def test_pivot_values_duplicates(spark):
