@@ -20,6 +20,8 @@ import json
 import os
 import unicodedata
 import uuid
+from array import array
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -56,7 +58,7 @@ class Automaton:
                 self._add_gadget(self.ids[left], self.ids[right], left + right, vocabulary[left + right])
         self.time = len(merges)
         self.longest = max(map(len, vocabulary), default=1)
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
 
     def _add_gadget(self, left: int, right: int, label: str, merged: int) -> None:
         """After ``left``, ``right`` no longer follows; ``merged`` takes both their place."""
@@ -68,11 +70,12 @@ class Automaton:
 
     def has_arc(self, last: int, token: int) -> bool:
         """Whether ``token`` may follow in the state after ``last``."""
-        known = self.arcs.get((last, token))
+        pair = last << 32 | token
+        known = self.arcs.get(pair)
         if known is None:
-            if len(self.arcs) >= 4 * CACHE_SIZE:
+            if len(self.arcs) >= CACHE_SIZE:
                 self.arcs.clear()
-            known = self.arcs[last, token] = self._find_arc(last, token)
+            known = self.arcs[pair] = self._find_arc(last, token)
         return known
 
     def _find_arc(self, last: int, token: int) -> bool:
@@ -89,23 +92,21 @@ class Automaton:
                 until = min(until, self.born[token] + 1)
                 token = self.parts[token][0]
 
-    def encode(self, symbols: list[str]) -> list[int]:
-        """The labels of the one path that spells ``symbols``."""
-        n, text = len(symbols), "".join(symbols)
-        ends = [0]
-        for symbol in symbols:
-            ends.append(ends[-1] + len(symbol))
+    def encode(self, symbols: str, suffix: str = "") -> list[int]:
+        """The labels of the one path that spells ``symbols``, the last of which carries ``suffix``."""
+        n, ids = len(symbols), self.ids
+        ending = symbols + suffix
         path: list[tuple[int, int]] = []  # where each arc starts, and its label
         dead: set[int] = set()
-        start, size = 0, n
+        start, size, token = 0, n, None
         while start < n:
-            size = min(size, self.longest, n - start)
             last = path[-1][1] if path else None
+            size = min(size, self.longest, n - start)
             while size:
-                if start + size not in dead:
-                    token = self.ids.get(text[ends[start]:ends[start + size]])
-                    if token is not None and (last is None or self.has_arc(last, token)):
-                        break
+                end = start + size
+                token = ids.get(symbols[start:end] if end < n else ending[start:])
+                if token is not None and end not in dead and (last is None or self.has_arc(last, token)):
+                    break
                 size -= 1
             if size:
                 path.append((start, token))
@@ -115,7 +116,7 @@ class Automaton:
                 size = start - path[-1][0] - 1
                 start, _ = path.pop()
             else:
-                raise ValueError(f"no path spells {text!r}")
+                raise ValueError(f"no path spells {symbols!r}")
         return [token for _, token in path]
 
 
@@ -148,31 +149,34 @@ class Encoder(dict):
         self.special, self.suffix = rules.special, rules.suffix
         self.pattern = regex.compile(rules.pattern)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, rules.special)) + ")") if rules.special else None
-        self.signs = byte_signs()
-        self.words: dict[str, list[int]] = {}
+        self.signs = dict(enumerate(byte_signs()))
+        self.words: dict[str, bytes] = {}
 
     def __missing__(self, stretch: bytes) -> bytes:
-        ids: list[int] = []
         text = stretch.decode()
-        for i, part in enumerate(self.specials.split(text) if self.specials else [text]):
-            if i % 2:
-                ids.append(self.special[part])
-            else:
-                for word in self.pattern.findall(_normalized(part)):
-                    ids += self.encode_word(word)
-        out = np.array(ids, "<i4").tobytes()
+        if text.isalpha() and (word := _normalized(text)).isalpha():
+            out = self.encode_word(word)
+        else:
+            out = b"".join(self._encode_parts(text))
         if len(stretch) <= LONGEST_KEPT:
             if len(self) >= CACHE_SIZE:
                 self.clear()
             self[stretch] = out
         return out
 
-    def encode_word(self, word: str) -> list[int]:
+    def _encode_parts(self, text: str) -> Iterator[bytes]:
+        """Special strings as they are, and the words between them."""
+        for i, part in enumerate(self.specials.split(text) if self.specials else [text]):
+            if i % 2:
+                yield np.int32(self.special[part]).tobytes()
+            else:
+                yield from map(self.encode_word, self.pattern.findall(_normalized(part)))
+
+    def encode_word(self, word: str) -> bytes:
         known = self.words.get(word)
         if known is None:
-            symbols = [self.signs[b] for b in word.encode()]
-            symbols[-1] += self.suffix
-            known = self.automaton.encode(symbols)
+            signs = word.encode().decode("latin-1").translate(self.signs)
+            known = array("i", self.automaton.encode(signs, self.suffix)).tobytes()
             if len(word) <= LONGEST_KEPT:
                 if len(self.words) >= CACHE_SIZE:
                     self.words.clear()
@@ -184,8 +188,9 @@ class Encoder(dict):
 
 
 def _normalized(text: str) -> str:
-    text = unicodedata.normalize("NFC", text)
-    return text.replace("Σ", "σ").lower()  # each character by itself, wherever it stands
+    if not text.isascii():
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # each character by itself, wherever it stands
+    return text.lower()
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -213,8 +218,7 @@ def decode_ids(spark: SparkSession, encoded: DataFrame, tokenizer_file: str) ->
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
         label = labels.value.__getitem__
-        flat, offsets = ids.flatten().to_pylist(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
-        return pa.array((" ".join(map(label, flat[s:e])) for s, e in zip(offsets[:-1], offsets[1:])), pa.string())
+        return pa.array((" ".join(map(label, text.values.to_numpy().tolist())) for text in ids), pa.string())
 
     return encoded.withColumn("decoded", decoded("ids"))
 

@@ -59,7 +59,7 @@ def test_repeated_letters_merge_from_the_left():
     for n in range(1, 11):
         for code in range(1 << n):
             word = "".join("ab"[code >> i & 1] for i in range(n))
-            assert [names[i] for i in automaton.encode(list(word))] == plain(word), word
+            assert [names[i] for i in automaton.encode(word)] == plain(word), word
 
 
 def test_empty_table(spark, documents):
