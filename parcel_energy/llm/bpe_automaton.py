@@ -30,10 +30,10 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcel_energy.llm.common import per_worker
+from parcel_energy.llm.common import bound_batches, per_worker
 
 #: A worker's caches start anew at this size; longer words are not kept.
-CACHE_SIZE = 300_000
+CACHE_SIZE = 200_000
 LONGEST_KEPT = 48
 
 
@@ -195,6 +195,7 @@ def _normalized(text: str) -> str:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``docs`` with the token ``ids`` of each whole text."""
+    bound_batches(spark)
     rules = spark.sparkContext.broadcast(read_rules(tokenizer_file))
     key = uuid.uuid4().hex
 
@@ -211,6 +212,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, tokenizer_file: str) -> D
 
 def decode_ids(spark: SparkSession, encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encoded`` with ``decoded``, the labels of its ``ids`` joined by a space."""
+    bound_batches(spark)
     rules = read_rules(tokenizer_file)
     names = {**rules.vocabulary, **rules.special}
     labels = spark.sparkContext.broadcast({i: token for token, i in names.items()})

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from parcel_energy.session import fresh_path
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+BATCH_ROWS = 1000
 
 T = TypeVar("T")
 _KEPT: dict[str, object] = {}
@@ -25,6 +26,16 @@ def per_worker(key: str, build: Callable[[], T]) -> T:
     return _KEPT[key]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send at most ``BATCH_ROWS`` rows at a time to Python workers, for this session.
+
+    Texts are long: Spark's default of 10,000 rows takes hundreds of megabytes on either side.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+
+
 def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared scratch folder and read back.
 

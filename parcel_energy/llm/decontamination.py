@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcel_energy.llm.common import saved, text_blocks, text_key, without_rows
+from parcel_energy.llm.common import bound_batches, saved, text_blocks, text_key, without_rows
 from parcel_energy.llm.words import Words, fingerprints, hash_words
 
 WINDOW = 10
@@ -97,6 +97,7 @@ def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFram
 
     ``n_hit`` counts the document's words inside any occurrence of a benchmark window.
     """
+    bound_batches(spark)
     windows = benchmark_windows(spark, benchmark)
     sizes = sorted(r["size"] for r in windows.select("size").distinct().collect())
     bitmap = spark.sparkContext.broadcast(_filter_words(windows))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from parcel_energy.llm.common import saved
+from parcel_energy.llm.common import bound_batches, saved
 
 #: The filter has this many bits per row up to its greatest size of 2**28 bits (32 MB).  Beyond that,
 #: more rows without a copy are shuffled; results stay the same.
@@ -97,6 +97,7 @@ def may_repeat(digest: Column, repeated: Broadcast) -> Column:
 
 def copy_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the text's ``digest``."""
+    bound_batches(spark)
     rows = saved(spark, docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
                                     text_digest("text").alias("digest")), "text-digests")
     repeated = repeated_bits(spark, rows.select("digest"), rows.count())
@@ -117,6 +118,7 @@ def copy_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents with one row of each group of equal texts."""
+    bound_batches(spark)
     digests = saved(spark, docs.select(text_digest("text").alias("digest")), "text-digests")
     repeated = repeated_bits(spark, digests, digests.count())
     rows = docs.select(F.struct("*").alias("doc"), text_digest("text").alias("digest"))

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcel_energy.llm.common import saved, text_key, without_rows
+from parcel_energy.llm.common import bound_batches, saved, text_key, without_rows
 from parcel_energy.llm.components import connected_components
 
 SHINGLE = 3
@@ -84,6 +84,7 @@ def near_groups(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE, di
 
     ``keep`` has the ``doc_id`` and ``text_key`` of the row with the group's smallest id.
     """
+    bound_batches(spark)
     rows = saved(spark, with_fingerprints(docs, shingle), "fingerprints")
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key"))
     prints = saved(spark, rows.groupBy("fingerprint").agg(first.alias("least")), "distinct-fingerprints")

@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcel_energy.llm.common import per_worker
+from parcel_energy.llm.common import bound_batches, per_worker
 
 #: Entries of the broadcast table; each task reports as many of its own most frequent chunks.
 TABLE_SIZE = 50_000
@@ -85,6 +85,7 @@ def frequent_chunks(docs: DataFrame, size: int = TABLE_SIZE) -> list[str]:
 
 def count_tokens(spark: SparkSession, docs: DataFrame, model_file: str) -> DataFrame:
     """``docs`` with the column ``n_tokens``."""
+    bound_batches(spark)
     with open(model_file, "rb") as f:
         model = f.read()
     lengths = ChunkLengths(model, {})

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from parcel_energy.llm.common import text_blocks
+from parcel_energy.llm.common import bound_batches, text_blocks
 from parcel_energy.llm.words import GRAM, Words, fingerprints, hash_words, prefix_hashes
 
 #: At most this many labelled rows are learnt from, those with the smallest hash of their id.
@@ -232,6 +232,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[
 
 def with_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with ``toxicity`` (0 to 1) and ``rejected``, by the threshold of the row's ``lang``."""
+    bound_batches(spark)
     model, by_lang = fit(docs, labels)
     if model is None:
         return docs.withColumns({"toxicity": F.lit(0.5), "rejected": F.lit(False)})
