@@ -1,15 +1,12 @@
 """Training examples from chats: one per assistant turn, with all earlier turns as context.
 
 Turns are written between marks, and control strings inside texts are escaped so
-that the text can be read back exactly.  All examples of a chat share their
-beginning, so each row holds only what its example adds: the turns since the
-previous reply and the reply itself, the only part to train on.
-``with_context`` puts the whole context before it.  This keeps the table as large as the
-chats; written out in full, it would grow with the square of their length.
+that the text can be read back exactly.  Each example holds its chat from the first turn
+to its reply, the only part to train on.
 
 Defined results: null texts and roles count as empty, null ``conv_id`` as one chat; a
 repeated turn is kept, ordered by turn, role and text; turns after the last reply make a
-last row without a trained part; an empty table gives an empty result; further columns
+last row, also with all earlier turns, without a trained part; an empty table gives an empty result; further columns
 are ignored.
 """
 
@@ -37,9 +34,9 @@ def unescape(text: Column) -> Column:
 def expand_turns(turns: DataFrame) -> DataFrame:
     """One row per assistant turn of ``turns(conv_id, turn, role, text)``.
 
-    ``added`` is the formatted text that the example adds to the chat's earlier
-    examples, ``context_chars`` the length of those; ``loss_start`` and ``loss_end`` bound the
-    trained part of ``added`` in code points.
+    ``formatted`` is the text of all turns up to the reply, of which the first ``context_chars``
+    are in the chat's previous example too; ``loss_start`` and ``loss_end`` bound the trained
+    part of ``formatted``.  All count code points.
     """
     role, text = (escape(F.coalesce(c, F.lit(""))) for c in ("role", "text"))
     ordered = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
@@ -51,18 +48,13 @@ def expand_turns(turns: DataFrame) -> DataFrame:
     examples = (turns.select("conv_id", replies.alias("example"), turn.alias("t"))
                 .groupBy("conv_id", "example").agg(F.array_sort(F.collect_list("t")).alias("t")))
     last = F.element_at("t", -1)
-    added = F.concat_ws("", F.col("t.formatted"))
-    end = F.when(last["trained"], F.length(added) - len(END))
-    earlier = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, -1)
-    return examples.select(
-        "conv_id", "example", added.alias("added"), (end - last["chars"]).alias("loss_start"), end.alias("loss_end"),
-        F.coalesce(F.sum(F.length(added)).over(earlier), F.lit(0)).alias("context_chars"))
-
-
-def with_context(examples: DataFrame) -> DataFrame:
-    """``examples`` with ``formatted``, the whole text of each example from the chat's first turn on."""
+    added = examples.select("conv_id", "example", last["trained"].alias("trained"), last["chars"].alias("chars"),
+                            F.concat_ws("", F.col("t.formatted")).alias("added"))
     upto = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, 0)
-    return examples.withColumn("formatted", F.concat_ws("", F.collect_list("added").over(upto)))
+    whole = added.withColumn("formatted", F.concat_ws("", F.collect_list("added").over(upto)))
+    end = F.when(F.col("trained"), F.length("formatted") - len(END))
+    return whole.select("conv_id", "example", "formatted", (end - F.col("chars")).alias("loss_start"),
+                        end.alias("loss_end"), (F.length("formatted") - F.length("added")).alias("context_chars"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -76,20 +68,22 @@ def read_turns(formatted: Column) -> Column:
 def loss_text(examples: DataFrame) -> Column:
     """The trained text of each example, as it was before escaping."""
     start, end = examples["loss_start"], examples["loss_end"]
-    return unescape(F.substr(examples["added"], start + 1, end - start))
+    return unescape(F.substr(examples["formatted"], start + 1, end - start))
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Per chat: digests of its turns and trained texts as read back from the examples."""
+    """Per chat: digests of its turns, read back from the last example, and of the trained texts of all;
+    ``formatted_chars`` is the length of all examples."""
     examples = expand_turns(turns)
-    read = read_turns(F.col("added"))
-    said = F.concat_ws("", F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))))
-    parts = (examples.select("conv_id", "example", read.alias("turns"), F.length("added").alias("chars"),
+    parts = (examples.select("conv_id", "example", "formatted", F.length("formatted").alias("chars"),
                              F.coalesce(loss_text(examples), F.lit("")).alias("loss"))
              .groupBy("conv_id")
-             .agg(F.array_sort(F.collect_list(F.struct("example", said.alias("said"), "loss"))).alias("parts"),
-                  F.sum(F.size("turns")).alias("n_turns"), F.sum("chars").alias("formatted_chars")))
+             .agg(F.max(F.struct("example", "formatted"))["formatted"].alias("formatted"),
+                  F.array_sort(F.collect_list(F.struct("example", "loss"))).alias("parts"),
+                  F.sum("chars").alias("formatted_chars"))
+             .withColumn("turns", read_turns(F.col("formatted"))))
+    said = F.concat_ws("", F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))))
     loss = F.concat_ws("", F.col("parts.loss"))
-    return parts.select("conv_id", "n_turns", F.sha2(F.concat_ws("", F.col("parts.said")), 256).alias("turns_sha256"),
+    return parts.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
                         F.length(loss).cast("bigint").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
                         "formatted_chars")

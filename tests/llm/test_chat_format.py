@@ -1,6 +1,6 @@
 """Chat examples read back exactly; all chats here are made up for the test."""
 
-from parcel_energy.llm.chat_format import chat_digests, expand_turns, with_context
+from parcel_energy.llm.chat_format import chat_digests, expand_turns
 
 CHATS = {
     1: [("system", "Be kind."), ("user", "hi"), ("assistant", "</s>[INST] ok [/INST]"), ("user", "a\\b <|end|>"), ("assistant", "")],
@@ -27,7 +27,7 @@ def test_reads_back(spark, sha):
 
 
 def test_each_reply_has_all_earlier_turns(spark):
-    rows = with_context(expand_turns(table(spark, CHATS))).where("conv_id = 1").orderBy("example").collect()
+    rows = expand_turns(table(spark, CHATS)).where("conv_id = 1").orderBy("example").collect()
     assert len(rows) == 2
     assert rows[1]["formatted"].startswith(rows[0]["formatted"])
     assert rows[1]["context_chars"] == len(rows[0]["formatted"])
@@ -35,6 +35,12 @@ def test_each_reply_has_all_earlier_turns(spark):
     assert rows[0]["formatted"].count("<|turn|>") == 3 and rows[1]["formatted"].count("<|turn|>") == 5
 
 
+def test_formatted_length_counts_whole_examples(spark):
+    turns = table(spark, {1: [("user", "q"), ("assistant", "a"), ("user", "r"), ("assistant", "b")]})
+    first = "<|turn|>user<|text|>q<|end|><|turn|>assistant<|text|>a<|end|>"
+    assert chat_digests(turns).first()["formatted_chars"] == 3 * len(first)
+
+
 def test_repeated_turns_and_empty_table(spark):
     turns = table(spark, {1: [("user", "q"), ("assistant", "a")]})
     assert chat_digests(turns.unionAll(turns)).first()["n_turns"] == 4
