@@ -4,7 +4,8 @@ A word's embedding is the sum of rows of one table, picked by the hashes of the
 of its first bytes, so inflected forms share what they have in common.  Filters over
 one, two and three neighbouring words follow, then the greatest answer of each filter
 over the whole text, then a logistic layer.  Only the text enters a score.  The
-decision threshold is calibrated for each language with enough labelled rows.
+decision threshold is calibrated for each language with enough labelled rows; all rows
+count for it whose labels are neither held out nor learnt from.
 
 Defined results: null and blank texts get the score of a text without words;
 repeated rows are scored each; documents without a label, or with a null one, are not
@@ -14,6 +15,8 @@ table gives an empty result; further columns are carried along.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +43,8 @@ LEAST_TEXTS = 3
 #: The decision threshold where a language has too few labels for one of its own.
 THRESHOLD = 0.3
 LEAST_LABELS = 20
+#: The thresholds to choose from; scores are counted between them.
+TRIES = np.linspace(0.1, 0.9, 33)
 _POSITIONS = 1 << 16
 _GAP = max(WIDTHS) - 1
 
@@ -174,16 +179,18 @@ def _gradients(model: Model, texts: list[np.ndarray], labels: np.ndarray) -> lis
     return [table, *filters, back.sum(axis=0), pooled.T @ error, error.sum(keepdims=True)]
 
 
-def thresholds(scored: np.ndarray, labels: np.ndarray, langs: np.ndarray) -> dict[str, float]:
-    """For each language with enough labels of both kinds, the threshold with the best F1 score."""
+def thresholds(counts: dict[str, np.ndarray]) -> dict[str, float]:
+    """For each language with enough labels of both kinds, the threshold with the best F1 score.
+
+    ``counts[lang][toxic, n]`` is the number of texts whose score reaches ``n`` of the ``TRIES``.
+    """
     found = {}
-    for lang in {x for x in langs if x is not None}:
-        s, y = scored[langs == lang], labels[langs == lang]
-        if min(y.sum(), len(y) - y.sum()) < LEAST_LABELS:
+    for lang, by_label in counts.items():
+        if by_label.sum(axis=1).min() < LEAST_LABELS:
             continue
-        tries = np.linspace(0.1, 0.9, 33)
-        f1 = np.array([2 * (y * (s >= t)).sum() / max(1, (s >= t).sum() + y.sum()) for t in tries])
-        found[lang] = float(min(tries[f1 == f1.max()], key=lambda t: abs(t - THRESHOLD)))
+        reached = by_label[:, ::-1].cumsum(axis=1)[:, ::-1][:, 1:]
+        f1 = 2 * reached[1] / np.maximum(1, reached.sum(axis=0) + by_label[1].sum())
+        found[lang] = float(min(TRIES[f1 == f1.max()], key=lambda t: abs(t - THRESHOLD)))
     return found
 
 
@@ -204,10 +211,36 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
+def _scorer(spark: SparkSession, model: Model) -> Callable[[str], Column]:
+    """A function of a text column that gives the model's scores."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        parts = [np.zeros(0)]
+        for _, block in text_blocks(texts):
+            words = hash_words(block)
+            parts.append(scores(shared.value, word_buckets(words), words.offsets))
+        return pa.array(np.concatenate(parts))
+
+    return toxicity
+
+
+def _count_unlearnt(docs: DataFrame, labels: DataFrame, model: Model) -> DataFrame:
+    """How many texts of ``docs`` there are by ``lang``, label and number of ``TRIES`` reached."""
+    # Scored before the join, so that no text is shuffled.
+    scored = (docs.where(~held_out(F.col("doc_id")))
+              .select("doc_id", "lang", _scorer(docs.sparkSession, model)("text").alias("score")))
+    reached = sum((F.col("score") >= float(t)).cast("int") for t in TRIES)
+    return (scored.join(labels, "doc_id").where("lang is not null")
+            .groupBy("lang", "toxic", reached.alias("reached")).count())
+
+
 def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[Model | None, dict[str, float]]:
-    """The classifier and its thresholds by language, from at most ``rows`` labelled documents."""
-    chosen = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-              .select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows))
+    """The classifier, learnt from at most ``rows`` labelled documents, and its thresholds by language."""
+    usable = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+              .select("doc_id", "toxic"))
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows)
     known = (docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
              .select(_buckets("text").alias("words"), "toxic", "lang", F.xxhash64("doc_id").alias("place"))
              .orderBy("place").toArrow())
@@ -219,15 +252,22 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[
     kept = _distinct(texts)
     texts = [texts[i] for i in kept]
     toxic, langs = known["toxic"].to_numpy().astype(np.float32)[kept], np.array(known["lang"].to_pylist(), object)[kept]
-    # Thresholds come from rows that a first model has not seen; the model in use learns from all.
+    model = train(texts, toxic)
+    counts = defaultdict(lambda: np.zeros((2, len(TRIES) + 1), np.int64))
+    # A third of the learnt rows counts too, by a first model that has not seen them.
     apart = np.arange(len(texts)) % 3 == 0
-    trial = train([t for t, a in zip(texts, apart) if not a], toxic[~apart]) if (~apart).any() else None
-    found = {}
-    if trial:
+    if (~apart).any():
+        trial = train([t for t, a in zip(texts, apart) if not a], toxic[~apart])
         unseen = [t for t, a in zip(texts, apart) if a]
-        found = thresholds(scores(trial, np.concatenate(unseen), np.cumsum([0, *map(len, unseen)])),
-                           toxic[apart], langs[apart])
-    return train(texts, toxic), found
+        scored = scores(trial, np.concatenate(unseen), np.cumsum([0, *map(len, unseen)]))
+        for lang, label, reached in zip(langs[apart], toxic[apart], np.searchsorted(TRIES, scored, "right")):
+            if lang is not None:
+                counts[lang][int(label), reached] += 1
+    rest = usable.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")
+    if not rest.isEmpty():
+        for lang, label, reached, n in _count_unlearnt(docs, rest, model).collect():
+            counts[lang][int(label), reached] += n
+    return model, thresholds(counts)
 
 
 def with_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -236,20 +276,10 @@ def with_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> Da
     model, by_lang = fit(docs, labels)
     if model is None:
         return docs.withColumns({"toxicity": F.lit(0.5), "rejected": F.lit(False)})
-    shared = spark.sparkContext.broadcast(model)
-
-    @F.arrow_udf("double")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        parts = [np.zeros(0)]
-        for _, block in text_blocks(texts):
-            words = hash_words(block)
-            parts.append(scores(shared.value, word_buckets(words), words.offsets))
-        return pa.array(np.concatenate(parts))
-
     threshold = F.lit(THRESHOLD)
     for lang, value in by_lang.items():
         threshold = F.when(F.col("lang") == lang, value).otherwise(threshold)
-    scored = docs.withColumn("toxicity", toxicity("text"))
+    scored = docs.withColumn("toxicity", _scorer(spark, model)("text"))
     return scored.withColumn("rejected", F.col("toxicity") >= threshold)
 
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from parcel_energy.llm.toxicity import held_out, remove_toxic, with_toxicity
+from parcel_energy.llm.toxicity import fit, held_out, remove_toxic, with_toxicity
 from pyspark.sql import functions as F
 
 
@@ -32,6 +32,11 @@ def test_held_out_accuracy(spark, corpus):
     assert sum(right) > 0.95 * len(right)
 
 
+def test_labels_beyond_the_learnt_rows_count_for_thresholds(corpus):
+    docs, labels = corpus
+    assert fit(docs, labels, rows=200)[1].keys() == {"en"}
+
+
 def test_odd_rows(spark, documents, corpus):
     odd = documents([None, "", "!?", "blorty " * 40_000, "w1 " * 200_000], [1, 1, None, 2, 3])
     _, labels = corpus
