@@ -52,19 +52,18 @@ def record_head(page_id: Column, url: Column, digest: Column, size: Column, refe
 def archive_pages(spark: SparkSession, pages: DataFrame, folder: str, captured: str = "1970-01-01T00:00:00Z") -> None:
     """Write ``pages(page_id, url, html)`` to the new ``folder`` as the tables ``heads`` and ``payloads``."""
     payload = F.coalesce("html", F.lit(""))
-    rows = saved(spark, pages.select("page_id", "url", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size")),
-                 "page-digests")
-    firsts = rows.groupBy("digest").agg(F.min(F.struct(F.col("page_id").isNull(), "page_id"))["page_id"].alias("first_id"))
+    # As text, which is never empty, null ids join like others.
+    rows = pages.select("page_id", F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page"), "url",
+                        F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size"), payload.alias("payload"))
+    firsts = rows.groupBy("digest").agg(F.min(F.struct(F.col("page_id").isNull(), "page_id", "page")).alias("first"))
     # Stored first, they leave Spark free to split a large group of copies in the joins.
-    firsts = saved(spark, firsts, "first-pages")
+    firsts = saved(spark, firsts.select("digest", F.col("first.page_id").alias("first_id"), "first.page"), "first-pages")
     refers_to = F.when((F.col("size") >= LEAST_REVISITED) & ~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
-    heads = rows.join(firsts, "digest").select("page_id", "digest", record_head(
+    heads = rows.drop("page").join(firsts, "digest").select("page_id", "digest", record_head(
         F.col("page_id"), F.col("url"), F.col("digest"), F.col("size"), refers_to, captured).alias("head"))
     heads.write.parquet(f"{folder}/heads")
-
-    texts = pages.select("page_id", F.sha2(payload, 256).alias("digest"), payload.alias("payload"))
-    first = (texts["digest"] == firsts["digest"]) & texts["page_id"].eqNullSafe(firsts["first_id"])
-    texts.join(firsts, first, "left_semi").dropDuplicates(["digest", "page_id"]).select("digest", "payload").write.parquet(f"{folder}/payloads")
+    first_rows = rows.join(firsts, ["digest", "page"], "left_semi").dropDuplicates(["digest", "page"])
+    first_rows.select("digest", "payload").write.parquet(f"{folder}/payloads")
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
