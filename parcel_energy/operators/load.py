@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcel_energy.functions.calendar import common_year, mean_of_present
+from parcel_energy.operators.matching import KEY_COLUMNS
 
 METER_YEARS = [2017, 2018, 2019, 2020, 2021]
 TYPICAL_YEARS = [2017, 2018, 2019, 2020]
@@ -69,6 +70,40 @@ def zip_load(profiles: DataFrame, homes: DataFrame, value_column: str = TOTAL_EL
                     F.col("homes").cast("bigint"), F.col("contributing_homes").cast("bigint")))
 
 
+def pick_uncertainty(profiles: DataFrame, matched: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per ZIP and timestamp: the load expected over all possible picks, and its standard deviation.
+
+    Homes with the same winning (tier, key) draw from one candidate group, so mean and
+    variance are taken once per group and hour, then weighted by the homes of each
+    ZIP.  Homes are never joined to their candidates.  Both results are null where a
+    candidate has no profile row.
+    """
+    homes = matched.where(F.col("tier").isNotNull() & F.col("situs_zip").isNotNull())
+    counts = (homes.groupBy("situs_zip", "tier", *KEY_COLUMNS).agg(F.count("*").alias("n"))
+              .join(groups.where(F.col("rank") == 0).select("tier", *KEY_COLUMNS, "first_id"), ["tier", *KEY_COLUMNS])
+              .select("situs_zip", "tier", "first_id", "n"))
+    members = (groups.select("tier", "first_id", "bldg_id", "group_size")
+               .join(counts.select("tier", "first_id").distinct(), ["tier", "first_id"], "left_semi"))
+    hours = (members.join(profiles.select("bldg_id", "timestamp", F.col(TOTAL_ELECTRICITY).alias("kwh")), "bldg_id")
+             .groupBy("tier", "first_id", "timestamp")
+             .agg(F.avg("kwh").alias("mean"), F.var_pop("kwh").alias("variance"),
+                  (F.count("*") == F.max("group_size")).alias("whole")))
+    n = F.col("n")
+    load = (counts.join(hours, ["tier", "first_id"]).groupBy("situs_zip", "timestamp")
+            .agg(F.sum(n * F.col("mean")).alias("mean"), F.sum(n * F.col("variance")).alias("variance"),
+                 F.sum(F.when(F.col("whole"), n)).alias("covered")))
+    totals = counts.groupBy("situs_zip").agg(F.sum("n").alias("homes"))
+    known = F.col("covered") == F.col("homes")
+    return load.join(totals, "situs_zip").select(
+        "situs_zip", "timestamp", "homes", F.when(known, F.col("mean")).alias("expected_kwh"),
+        F.when(known, F.sqrt("variance")).alias("sd_kwh"))
+
+
+def yearly_use(profiles: DataFrame) -> DataFrame:
+    """Each archetype's electricity over all its profile rows, and their number."""
+    return profiles.groupBy("bldg_id").agg(F.sum(TOTAL_ELECTRICITY).alias("annual_kwh"), F.count("*").alias("profile_hours"))
+
+
 def model_common_year(load: DataFrame) -> DataFrame:
     """Drop each ZIP's period-closing last stamp, then move stamps onto the common year."""
     last = load.groupBy("situs_zip").agg(F.max("timestamp").alias("_last"))

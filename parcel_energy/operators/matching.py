@@ -109,8 +109,9 @@ def expand_tiers(keys: DataFrame, id_cols: list[str]) -> DataFrame:
 
 
 def catalogue_groups(catalogue: DataFrame) -> DataFrame:
-    """Catalogue members per (tier, key), ranked from 0 by ``bldg_id``, with group size.
+    """Catalogue members per (tier, key), ranked from 0 by ``bldg_id``, with group size and first member.
 
+    The groups of a tier do not overlap, so its number and the first member name a group.
     The catalogue is bounded by one city's archetypes, so this window is small.
     """
     expanded = expand_tiers(catalogue_match_keys(catalogue), ["bldg_id"])
@@ -118,7 +119,8 @@ def catalogue_groups(catalogue: DataFrame) -> DataFrame:
     return expanded.select(
         "bldg_id", "tier", *KEY_COLUMNS,
         (F.row_number().over(w.orderBy("bldg_id")) - 1).alias("rank"),
-        F.count(F.lit(1)).over(w).alias("group_size"))
+        F.count(F.lit(1)).over(w).alias("group_size"),
+        F.min("bldg_id").over(w).alias("first_id"))
 
 
 def tiered_match(keys: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -160,6 +162,27 @@ def seeded_pick(matched: DataFrame, catalogue: DataFrame, seed: int = PICK_SEED)
             .select("prop_id", "situs_zip", "tier", "candidates", "bldg_id"))
 
 
+def assign(homes_df: DataFrame, keys: DataFrame, matched: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The homes with their match keys, tier, candidate count and picked archetype."""
+    picks = seeded_pick(matched, catalogue).select(
+        "prop_id", "tier", "candidates", F.col("bldg_id").alias("selected_bldg_id"))
+    return homes_df.join(keys.drop("situs_zip"), "prop_id").join(picks, "prop_id")
+
+
+def assignment_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What became of each home between two assignments: new, gone, kept or changed."""
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select("prop_id", F.struct("situs_zip", "selected_bldg_id").alias(name))
+
+    rows = side(old, "old").join(side(new, "new"), "prop_id", "full")
+    was, now = F.col("old.selected_bldg_id"), F.col("new.selected_bldg_id")
+    status = (F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "gone")
+              .when(was.eqNullSafe(now), "kept").otherwise("changed"))
+    zip_code = F.when(F.col("new").isNull(), F.col("old.situs_zip")).otherwise(F.col("new.situs_zip"))
+    return rows.select("prop_id", zip_code.alias("situs_zip"), status.alias("status"),
+                       was.alias("old_bldg_id"), now.alias("new_bldg_id"))
+
+
 def varying_columns(matched: DataFrame, catalogue: DataFrame, archetypes: DataFrame) -> DataFrame:
     """Per home with two or more candidates: catalogue inputs on which they differ.
 

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcel_energy.operators.ranking import numbered
+
 Order = tuple  # (Column or name, ascending: bool)
 
 
@@ -78,19 +80,10 @@ def key_repeats(df: DataFrame, table_name: str, key_name: str, key_cols: Sequenc
 
 
 def sorted_vocabulary(df: DataFrame, kind: str, value: str) -> DataFrame:
-    """Distinct values of one column numbered from 1 in code-point order, null last.
-
-    Values are numbered among those with the same first three characters, after
-    the number of values with smaller ones, so a long vocabulary is sorted in parts.
-    """
-    from pyspark.sql import Window
-    distinct = df.select(F.col(value).alias("value")).distinct().withColumn("head", F.substring("value", 1, 3))
-    by_head = Window.orderBy(F.col("head").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    before = distinct.groupBy("head").agg(F.count("*").alias("n")).select(
-        F.col("head").alias("_head"), F.coalesce(F.sum("n").over(by_head), F.lit(0)).alias("before"))
-    place = F.row_number().over(Window.partitionBy("head").orderBy("value"))
-    return (distinct.withColumn("place", place).join(before, F.col("head").eqNullSafe(F.col("_head")))
-            .select(F.lit(kind).alias("kind"), "value", (F.col("before") + F.col("place")).cast("int").alias("position")))
+    """Distinct values of one column numbered from 1 in code-point order, null last."""
+    distinct = df.select(F.col(value).alias("value")).distinct()
+    return numbered(distinct, F.col("value").asc_nulls_last()).select(
+        F.lit(kind).alias("kind"), "value", F.col("position").cast("int"))
 
 
 def fixed_histogram(df: DataFrame, value: str, group_cols: Sequence[str], width: float,

@@ -190,6 +190,27 @@ def region_join(shapes: DataFrame, regions: DataFrame, shape_cols: list[str], ce
     return spatial_join(shapes, regions, shape_cols, ["zcta"], cell)
 
 
+def unlinked_parcels(parcels: DataFrame, properties: DataFrame) -> DataFrame:
+    """Parcels with no account, or with one that no property has; ``has_account`` tells which.
+
+    Those without an account are many and equal in the join key, so they stay out of the join.
+    """
+    without = parcels.where(F.col("prop_id").isNull()).withColumn("has_account", F.lit(False))
+    unknown = parcels.where(F.col("prop_id").isNotNull()).join(properties.select("prop_id"), "prop_id", "left_anti")
+    return without.unionByName(unknown.withColumn("has_account", F.lit(True)))
+
+
+def unlinked_per_zip(parcels: DataFrame) -> DataFrame:
+    """Per ZIP text: parcels without an account and with an unknown one, and their areas."""
+    def area(kind):
+        return F.coalesce(F.sum(F.when(kind, F.col("shape_area"))), F.lit(0.0))
+
+    account = F.col("has_account")
+    return parcels.groupBy("situs_zip").agg(
+        F.count_if(~account).alias("no_account_parcels"), F.count_if(account).alias("unknown_account_parcels"),
+        area(~account).alias("no_account_area"), area(account).alias("unknown_account_area"))
+
+
 def rectangle_edges(xmin: float, ymin: float, xmax: float, ymax: float) -> tuple[str, str]:
     """SQL literals of a closed rectangle's counter-clockwise edges and its one part point."""
     pts = [(xmin, ymin), (xmax, ymin), (xmax, ymax), (xmin, ymax), (xmin, ymin)]

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcel_energy.operators import calibration as cal
 from parcel_energy.operators import load as ld
+from parcel_energy.operators.matching import catalogue_groups
 from parcel_energy.plans.common import output_dir, save, staged
-from parcel_energy.plans.matching import assignment_frame
+from parcel_energy.plans.matching import archetype_catalogue_select, assignment_frame, matched_homes
 from parcel_energy.sources import meters
 from parcel_energy.sources.tables import read_table, write_parquet
 
@@ -92,6 +94,12 @@ def zip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _zip_load(spark, data_dir)
 
 
+def zip_load_pick_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected hourly load of each ZIP code over all possible picks, with its standard deviation."""
+    catalogue = archetype_catalogue_select(spark, data_dir)
+    return ld.pick_uncertainty(_profiles(spark, data_dir), matched_homes(spark, data_dir), catalogue_groups(catalogue))
+
+
 def zip_cooling_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modelled hourly cooling electricity of each ZIP code, beside its total modelled load.
 
@@ -184,6 +192,20 @@ def model_meter_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.scaling(_typical(spark, data_dir))
 
 
+def calibration_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best mix of archetypes per meter group, with its error and the least error possible."""
+    typical, profiles = _typical(spark, data_dir), _profiles(spark, data_dir)
+    archetypes = staged(spark, data_dir, "metered_archetypes",
+                        lambda: cal.metered_archetypes(typical, _assigned(spark, data_dir), profiles))
+    hours = staged(spark, data_dir, "calibration_hours", lambda: cal.calibration_hours(typical, archetypes, profiles))
+    return staged(spark, data_dir, "calibrated_mix", lambda: cal.calibrated_mix(hours, archetypes))
+
+
+def archetype_mix_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per single-family meter group: homes per archetype that reproduce its load best, beside those assigned."""
+    return calibration_frame(spark, data_dir).drop("least_rmse")
+
+
 def coverage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ZIP: homes against residential meters and against matched footprints."""
     from parcel_energy.operators.matching import homes as home_rows

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcel_energy.operators import matching as mt
+from parcel_energy.operators.appraisal import EXPORT_YEAR, single_family_summary
 from parcel_energy.operators.relational import equal_width_histogram, fixed_histogram
 from parcel_energy.plans.appraisal import summary_frame
-from parcel_energy.plans.common import output_dir, save, staged
+from parcel_energy.plans.common import appraisal, output_dir, save, staged
 from parcel_energy.sources import versioned
 from parcel_energy.sources.tables import read_table
 
 
 def catalogue_snapshot(spark: SparkSession, data_dir: str, state: str = mt.DEFAULT_STATE) -> DataFrame:
-    """The state's slice of the archetype catalogue, saved once and reused when present."""
-    path = output_dir(spark, f"catalogue/state={state}", data_dir)
+    """The state's slice of the archetype catalogue, saved once and reused until the catalogue changes."""
+    source = hashlib.sha1(versioned.state_of(spark, f"{data_dir}/archetypes.parquet").encode()).hexdigest()[:12]
+    path = output_dir(spark, f"catalogue/{source}/state={state}", data_dir)
     if not versioned.path_exists(spark, f"{path}/_SUCCESS"):
         (read_table(spark, data_dir, "archetypes").where(F.col("state") == state)
          .write.mode("overwrite").parquet(path))
@@ -49,6 +53,11 @@ def _matched(spark: SparkSession, data_dir: str):
     return keys, catalogue, matched
 
 
+def matched_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each home's winning tier and key."""
+    return _matched(spark, data_dir)[2]
+
+
 def tiered_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each home's first tier with candidates and the number of candidates."""
     _, _, matched = _matched(spark, data_dir)
@@ -67,19 +76,21 @@ def seeded_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.seeded_pick(matched, catalogue)
 
 
-def assignment_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignment_frame(spark: SparkSession, data_dir: str, year: int = EXPORT_YEAR) -> DataFrame:
     """Summary columns, match keys, tier, candidate count and picked archetype per home.
 
-    Staged once per application: the load jobs all start from it.
+    Staged once per application and appraisal year: the load jobs all start from it.
     """
     def build() -> DataFrame:
-        home_rows = _homes(spark, data_dir)
-        keys, catalogue, matched = _matched(spark, data_dir)
-        picks = mt.seeded_pick(matched, catalogue).select(
-            "prop_id", "tier", "candidates", F.col("bldg_id").alias("selected_bldg_id"))
-        return home_rows.join(keys.drop("situs_zip"), "prop_id").join(picks, "prop_id")
+        if year == EXPORT_YEAR:
+            keys, catalogue, matched = _matched(spark, data_dir)
+            return mt.assign(_homes(spark, data_dir), keys, matched, catalogue)
+        home_rows = staged(spark, data_dir, f"homes_{year}", lambda: mt.homes(
+            single_family_summary(appraisal(spark, data_dir), year=year)))
+        keys, catalogue = mt.home_match_keys(home_rows), archetype_catalogue_select(spark, data_dir)
+        return mt.assign(home_rows, keys, mt.tiered_match(keys, catalogue), catalogue)
 
-    return staged(spark, data_dir, "archetype_assignment", build)
+    return staged(spark, data_dir, f"archetype_assignment_{year}", build)
 
 
 def archetype_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +98,28 @@ def archetype_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return save(spark, assignment_frame(spark, data_dir), "archetype_assignment", data_dir)
 
 
+def refresh_saved_assignment(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    """Bring the saved assignment up to ``year`` and report what became of each home.
+
+    The table is found again by later applications.  It gets a new version only if a row
+    differs, so repeating an update leaves it as it is.
+    """
+    table_dir = output_dir(spark, "saved_assignment", data_dir)
+    new = assignment_frame(spark, data_dir, year)
+    old = versioned.read_current(spark, table_dir)
+    if old is None:
+        return mt.assignment_changes(versioned.commit(spark, new, table_dir).limit(0), new)
+    if not (new.exceptAll(old).isEmpty() and old.exceptAll(new).isEmpty()):
+        versioned.commit(spark, new, table_dir)
+    return mt.assignment_changes(old, new)
+
+
+def assignment_refresh(spark: SparkSession, data_dir: str, year: int = EXPORT_YEAR) -> DataFrame:
+    """Save the assignment of the year before, then update it to ``year`` and report each home's change."""
+    refresh_saved_assignment(spark, data_dir, year - 1)
+    return refresh_saved_assignment(spark, data_dir, year)
+
+
 def match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Homes per ZIP and number of candidates."""
     return mt.match_counts(tiered_match(spark, data_dir))

@@ -801,6 +801,40 @@ INGEST_PARSE_FAILURES_SQL = " UNION ALL ".join([
     _detail_failures(),
     _layout_failures("IMP_ATR", "attribute_lines", _INGEST_ATTRIBUTE_FIELDS)])
 
+ZIP_LOAD_PICK_UNCERTAINTY_SQL = _BRUTE_FORCE_MATCH_SQL + """,
+d AS (SELECT prop_id, situs_zip, candidates, unnest(ids) AS bldg_id FROM m WHERE candidates > 0 AND situs_zip IS NOT NULL),
+e AS (SELECT d.situs_zip, d.prop_id, p.timestamp, avg(p.out_electricity_total_energy_consumption) AS mean,
+             var_pop(p.out_electricity_total_energy_consumption) AS variance, count(*) = max(candidates) AS whole
+      FROM d JOIN load_profiles p USING (bldg_id) GROUP BY d.situs_zip, d.prop_id, p.timestamp),
+t AS (SELECT situs_zip, count(DISTINCT prop_id) AS homes FROM d GROUP BY situs_zip)
+SELECT e.situs_zip, e.timestamp, max(t.homes) AS homes,
+       CASE WHEN count_if(whole) = max(t.homes) THEN sum(mean) END AS expected_kwh,
+       CASE WHEN count_if(whole) = max(t.homes) THEN sqrt(sum(variance)) END AS sd_kwh
+FROM e JOIN t USING (situs_zip) GROUP BY e.situs_zip, e.timestamp
+"""
+
+ASSIGNMENT_REFRESH_SQL = f"""
+WITH o AS ({ARCHETYPE_ASSIGNMENT_SQL.replace("2023", "2022")}), n AS ({ARCHETYPE_ASSIGNMENT_SQL})
+SELECT coalesce(n.prop_id, o.prop_id) AS prop_id,
+       CASE WHEN n.prop_id IS NULL THEN o.situs_zip ELSE n.situs_zip END AS situs_zip,
+       CASE WHEN o.prop_id IS NULL THEN 'new' WHEN n.prop_id IS NULL THEN 'gone'
+            WHEN o.selected_bldg_id IS NOT DISTINCT FROM n.selected_bldg_id THEN 'kept' ELSE 'changed' END AS status,
+       o.selected_bldg_id AS old_bldg_id, n.selected_bldg_id AS new_bldg_id
+FROM o FULL JOIN n ON o.prop_id = n.prop_id
+"""
+
+PARCELS_WITHOUT_PROPERTY_SQL = f"""
+WITH p AS (SELECT prop_id, situs_zip, shape_area FROM parcels
+           UNION ALL SELECT prop_id, situs_zip, shape_area FROM new_parcels),
+k AS (SELECT prop_id FROM ({INGEST_PROPERTIES_SQL}) WHERE prop_id IS NOT NULL)
+SELECT situs_zip, count_if(prop_id IS NULL)::BIGINT AS no_account_parcels,
+       count_if(prop_id IS NOT NULL)::BIGINT AS unknown_account_parcels,
+       coalesce(sum(shape_area) FILTER (WHERE prop_id IS NULL), 0) AS no_account_area,
+       coalesce(sum(shape_area) FILTER (WHERE prop_id IS NOT NULL), 0) AS unknown_account_area
+FROM p WHERE prop_id IS NULL OR prop_id NOT IN (SELECT prop_id FROM k) GROUP BY situs_zip
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -833,6 +867,9 @@ def oracle_queries() -> dict[str, str]:
         "archetype_assignment": ARCHETYPE_ASSIGNMENT_SQL,
         "zip_load": ZIP_LOAD_SQL,
         "zip_cooling_load": ZIP_COOLING_LOAD_SQL,
+        "zip_load_pick_uncertainty": ZIP_LOAD_PICK_UNCERTAINTY_SQL,
+        "assignment_refresh": ASSIGNMENT_REFRESH_SQL,
+        "parcels_without_property": PARCELS_WITHOUT_PROPERTY_SQL,
         "needed_profiles": NEEDED_PROFILES_SQL,
         "missing_profiles": MISSING_PROFILES_SQL,
         "model_common_year": MODEL_COMMON_YEAR_SQL,

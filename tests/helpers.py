@@ -13,7 +13,8 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["appraisal_layout", "property_lines", "improvement_lines", "detail_lines", "attribute_lines",
-          "archetypes", "load_profiles", "meter_readings", "parcels", "footprints", "zip_areas", "zip_county"]
+          "archetypes", "load_profiles", "meter_readings", "parcels", "footprints", "zip_areas", "zip_county",
+          "new_parcels"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
