@@ -2,6 +2,8 @@
 
 import os
 import random
+import unicodedata
+from array import array
 
 import pytest
 import sentencepiece
@@ -41,6 +43,17 @@ def test_ids_and_decoded_text(spark, documents, texts):
     assert [r["decoded"] for r in found] == [library.decode(i, skip_special_tokens=False) for i in expected]
 
 
+def test_every_character_is_read_like_the_library(texts):
+    path = tokenizer_file("word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), bpe_automaton.Encoder(bpe_automaton.read_rules(path))
+    marks = [chr(c) for c in range(0x300, 0x2000) if unicodedata.combining(chr(c))]
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    lines = [" ".join(f"a{c}b {c}{c}1 {c}." for c in characters[i:i + 500]) for i in range(0, len(characters), 500)]
+    lines += [" ".join(f"e{m}{n}" for n in marks) for m in marks[::7]]
+    for line, expected in zip(lines, library.encode_batch(lines, add_special_tokens=False)):
+        assert array("i", encoder.encode(line)).tolist() == expected.ids
+
+
 def test_repeated_letters_merge_from_the_left():
     merges = [("a", "a"), ("aa", "aa"), ("b", "a"), ("ba", "aa")]
     names = ["a", "b", *(x + y for x, y in merges)]
@@ -59,7 +72,7 @@ def test_repeated_letters_merge_from_the_left():
     for n in range(1, 11):
         for code in range(1 << n):
             word = "".join("ab"[code >> i & 1] for i in range(n))
-            assert [names[i] for i in automaton.encode(word)] == plain(word), word
+            assert [names[i] for i in automaton.encode(word.encode(), suffixed=False)] == plain(word), word
 
 
 def test_empty_table(spark, documents):
