@@ -103,6 +103,11 @@ def _inside_or_on(p: str, edges_col: str) -> str:
     return f"({on} OR {crossings} % 2 = 1)"
 
 
+def holds_point(edges_col: str, point: str) -> Column:
+    """Whether a point lies inside a shape or on its boundary."""
+    return F.expr(_inside_or_on(point, edges_col))
+
+
 def intersects(edges_a: str, points_a: str, edges_b: str, points_b: str) -> Column:
     """Whether two shapes share a point, boundaries included."""
     return F.expr(

@@ -18,6 +18,8 @@ from parcel_energy.operators.relational import top1
 
 FRACTION_DECIMALS = 9
 DEFAULT_CELLS_PER_SHAPE = 2.0
+# Fine grid cells across a region of median size, which tell its inside from its border.
+INNER_CELLS = 32
 # Metres per degree of latitude, and square feet per square metre.
 METRES_PER_DEGREE = 111320.0
 SQFT_PER_SQM = 10.7639
@@ -181,13 +183,43 @@ def stable_assignment(fractions: DataFrame) -> DataFrame:
     return chosen.select(*fractions.columns)
 
 
+def classed_cells(regions: DataFrame, cell: float) -> DataFrame:
+    """Grid cells around regions: ``inner`` lists those that hold the whole cell, ``open`` tells if a border may cross it.
+
+    Where no edge's box reaches a cell, its centre decides for all of it.
+    """
+    slack = cell * 1e-6
+    boxes = (regions.select("zcta", "edges", _cells(cell).alias("c"))
+             .select("zcta", "edges", "c.cx", "c.cy", (F.col("c.cx") * cell).alias("x"), (F.col("c.cy") * cell).alias("y"),
+                     F.expr(f"named_struct('x', (c.cx + 0.5D) * {cell!r}D, 'y', (c.cy + 0.5D) * {cell!r}D)").alias("centre")))
+    crossed = F.exists("edges", lambda e: (
+        (F.greatest(e["x1"], e["x2"]) >= F.col("x") - slack) & (F.least(e["x1"], e["x2"]) <= F.col("x") + cell + slack)
+        & (F.greatest(e["y1"], e["y2"]) >= F.col("y") - slack) & (F.least(e["y1"], e["y2"]) <= F.col("y") + cell + slack)))
+    classed = boxes.select("cx", "cy", "zcta", crossed.alias("open"), geo.holds_point("edges", "centre").alias("held"))
+    return classed.groupBy("cx", "cy").agg(F.collect_set(F.when(~F.col("open") & F.col("held"), F.col("zcta"))).alias("inner"),
+                                           F.bool_or("open").alias("open"))
+
+
 def region_join(shapes: DataFrame, regions: DataFrame, shape_cols: list[str], cell: float | None = None) -> DataFrame:
     """Shapes paired with every region (e.g. ZIP area) they intersect; shapes are not cut.
 
-    Regions are few and large, so the grid is coarse: sized to the regions.
+    Regions are few and large.  A fine grid tells which cells lie wholly inside them: a shape with a
+    corner in such a cell belongs to the region at once.  Shapes within a cell that no border crosses are
+    done; only the others are tested against the regions' edges, which a coarse grid brings to them.
     """
-    cell = cell or suggested_cell_size(regions, factor=0.25)
-    return spatial_join(shapes, regions, shape_cols, ["zcta"], cell)
+    extent = suggested_cell_size(regions, factor=1.0)
+    fine = extent / INNER_CELLS
+    corner = F.col("part_points")[0]
+    placed = shapes.withColumns({"cx": F.floor(corner["x"] / fine), "cy": F.floor(corner["y"] / fine)})
+    within = ((F.floor(F.col("xmin") / fine) == F.col("cx")) & (F.floor(F.col("xmax") / fine) == F.col("cx"))
+              & (F.floor(F.col("ymin") / fine) == F.col("cy")) & (F.floor(F.col("ymax") / fine) == F.col("cy")))
+    placed = (placed.join(classed_cells(regions, fine), ["cx", "cy"], "left")
+              .withColumn("done", within & ~F.coalesce("open", F.lit(False))).drop("cx", "cy"))
+    placed = placed.withColumn("inner", F.coalesce("inner", F.expr("cast(array() as array<string>)")))
+    sure = placed.select(*[F.col(c).alias(f"l_{c}") for c in shape_cols], F.explode("inner").alias("r_zcta"))
+    unsure = (candidate_pairs(placed.where("done is not true"), regions, cell or extent / 4, [*shape_cols, "inner"], ["zcta"])
+              .where(~F.array_contains("l_inner", F.col("r_zcta"))))
+    return sure.unionByName(exact_pairs(unsure).drop("l_inner"))
 
 
 def unlinked_parcels(parcels: DataFrame, properties: DataFrame) -> DataFrame:

@@ -137,3 +137,19 @@ def test_stable_assignment_follows_a_long_chain(spark):
             taken |= {("p", prop), ("f", osm)}
             expected.add((prop, osm))
     assert {(r.prop_id, r.osmid) for r in sp.stable_assignment(fractions).collect()} == expected
+
+
+def test_region_join_equals_the_edge_test_of_all_pairs(spark):
+    """Small squares over two overlapping regions, one with a hole; many lie across borders."""
+    def square(x, y, size, hole=None):
+        ring = lambda a, b, s: [(a, b), (a + s, b), (a + s, b + s), (a, b + s), (a, b)]
+        return ("Polygon", 4326, [[ring(x, y, size)] + ([ring(*hole)] if hole else [])])
+
+    shape = "struct<kind: string, srid: int, parts: array<array<array<struct<x: double, y: double>>>>>"
+    regions = sp.with_shape_columns(spark.createDataFrame(
+        [("a", square(0.0, 0.0, 10.0, (4.0, 4.0, 2.0))), ("b", square(9.0, 3.0, 10.0))], f"zcta string, geometry {shape}"))
+    lots = [(i * 100 + j, square(i * 0.7 - 1, j * 0.7 - 1, 0.25 + (i * j) % 3)) for i in range(30) for j in range(24)]
+    lots = sp.with_shape_columns(spark.createDataFrame(lots, f"id int, geometry {shape}"))
+    found = sorted(map(tuple, sp.region_join(lots, regions, ["id"]).collect()))
+    assert found == sorted(map(tuple, sp.spatial_join(lots, regions, ["id"], ["zcta"], cell=2.5).collect()))
+    assert len(found) > 300
