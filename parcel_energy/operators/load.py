@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcel_energy.functions.calendar import common_year, mean_of_present
@@ -249,3 +249,31 @@ def peak_hours(mvm: DataFrame, years: Sequence[int] = METER_YEARS) -> DataFrame:
     d = modelled.select("spid", "year", F.col("ts").alias("modelled_peak_ts"),
                         F.col("modelled_kwh").alias("modelled_peak_kwh"), F.col("kwh").alias("metered_at_modelled_peak"))
     return m.join(d, ["spid", "year"], "left")
+
+
+def borrowed_correction(model: DataFrame, typical: DataFrame) -> DataFrame:
+    """Per ZIP and hour: the modelled load times the metered-to-modelled ratio of all other ZIPs.
+
+    The others' totals are added up from both sides of the ZIP, never as a grand total less its own
+    load, which would lose digits beside a large ZIP.  Every hour is its own window partition.
+    """
+    groups = typical.groupBy("zip").agg(F.count_distinct("spid").alias("groups"))
+    metered = (typical.groupBy("zip", "ts").agg(F.sum("metered_typical").alias("kwh"), F.count("metered_typical").alias("known"))
+               .join(groups, "zip")
+               .select(F.col("zip").alias("situs_zip"), "ts", F.when(F.col("known") == F.col("groups"), F.col("kwh")).alias("metered_kwh")))
+    rows = model.select("situs_zip", "ts", "modelled_kwh").join(metered, ["situs_zip", "ts"], "left")
+    both = F.col("modelled_kwh").isNotNull() & F.col("metered_kwh").isNotNull()
+    hour = Window.partitionBy("ts")
+    sides = [hour.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+             for order in (F.asc("situs_zip"), F.desc("situs_zip"))]
+
+    def others(value):
+        before, after = (F.coalesce(F.sum(F.when(both, value)).over(side), F.lit(0)) for side in sides)
+        return before + after
+
+    totals = rows.select("*", others(F.lit(1)).alias("reference_zips"), others(F.col("metered_kwh")).alias("_metered"),
+                         others(F.col("modelled_kwh")).alias("_modelled"))
+    factor = F.when(F.col("reference_zips") > 0, F.try_divide("_metered", "_modelled"))
+    return totals.withColumn("factor", factor).select(
+        "situs_zip", "ts", "modelled_kwh", "metered_kwh", "reference_zips", "factor",
+        (F.col("modelled_kwh") * F.col("factor")).alias("estimated_kwh"))

@@ -23,6 +23,8 @@ INNER_CELLS = 32
 # Metres per degree of latitude, and square feet per square metre.
 METRES_PER_DEGREE = 111320.0
 SQFT_PER_SQM = 10.7639
+# The archetype catalogue's building types of single-family homes.
+ATTACHED, DETACHED = "Single-Family Attached", "Single-Family Detached"
 
 
 def with_shape_columns(df: DataFrame, geom: str = "geometry") -> DataFrame:
@@ -200,6 +202,17 @@ def classed_cells(regions: DataFrame, cell: float) -> DataFrame:
                                            F.bool_or("open").alias("open"))
 
 
+def _placed(shapes: DataFrame, regions: DataFrame, fine: float) -> DataFrame:
+    """Shapes with the regions known to hold their corner (``inner``), and whether no border can cross them (``done``)."""
+    corner = F.col("part_points")[0]
+    placed = shapes.withColumns({"cx": F.floor(corner["x"] / fine), "cy": F.floor(corner["y"] / fine)})
+    within = ((F.floor(F.col("xmin") / fine) == F.col("cx")) & (F.floor(F.col("xmax") / fine) == F.col("cx"))
+              & (F.floor(F.col("ymin") / fine) == F.col("cy")) & (F.floor(F.col("ymax") / fine) == F.col("cy")))
+    placed = (placed.join(classed_cells(regions, fine), ["cx", "cy"], "left")
+              .withColumn("done", within & ~F.coalesce("open", F.lit(False))).drop("cx", "cy"))
+    return placed.withColumn("inner", F.coalesce("inner", F.expr("cast(array() as array<string>)")))
+
+
 def region_join(shapes: DataFrame, regions: DataFrame, shape_cols: list[str], cell: float | None = None) -> DataFrame:
     """Shapes paired with every region (e.g. ZIP area) they intersect; shapes are not cut.
 
@@ -208,20 +221,67 @@ def region_join(shapes: DataFrame, regions: DataFrame, shape_cols: list[str], ce
     done; only the others are tested against the regions' edges, which a coarse grid brings to them.
     """
     extent = suggested_cell_size(regions, factor=1.0)
-    fine = extent / INNER_CELLS
-    corner = F.col("part_points")[0]
-    placed = shapes.withColumns({"cx": F.floor(corner["x"] / fine), "cy": F.floor(corner["y"] / fine)})
-    within = ((F.floor(F.col("xmin") / fine) == F.col("cx")) & (F.floor(F.col("xmax") / fine) == F.col("cx"))
-              & (F.floor(F.col("ymin") / fine) == F.col("cy")) & (F.floor(F.col("ymax") / fine) == F.col("cy")))
-    placed = (placed.join(classed_cells(regions, fine), ["cx", "cy"], "left")
-              .withColumn("done", within & ~F.coalesce("open", F.lit(False))).drop("cx", "cy"))
-    placed = placed.withColumn("inner", F.coalesce("inner", F.expr("cast(array() as array<string>)")))
+    placed = _placed(shapes, regions, extent / INNER_CELLS)
     sure = placed.select(*[F.col(c).alias(f"l_{c}") for c in shape_cols], F.explode("inner").alias("r_zcta"))
     unsure = (candidate_pairs(placed.where("done is not true"), regions, cell or extent / 4, [*shape_cols, "inner"], ["zcta"])
               .where(~F.array_contains("l_inner", F.col("r_zcta"))))
     return sure.unionByName(exact_pairs(unsure).drop("l_inner"))
 
 
+def region_shares(parcels: DataFrame, regions: DataFrame) -> DataFrame:
+    """``prop_id``, ``zcta`` and the ``share`` of the parcel's area that lies in that region.
+
+    All pieces of a ``prop_id`` form its parcel.  A piece that no border can cross counts whole; only
+    the others are cut along the regions' edges.
+    """
+    extent = suggested_cell_size(regions, factor=1.0)
+    placed = _placed(parcels, regions, extent / INNER_CELLS)
+    whole = placed.where("done").select("prop_id", F.explode("inner").alias("zcta"), F.col("area").alias("inside"))
+    # The pieces are on the right: coordinates count from their corner, which keeps small areas exact.
+    cut = exact_pairs(candidate_pairs(regions, placed.where("done is not true"), extent / 4, ["zcta"], ["prop_id"]), True)
+    inside = whole.unionByName(cut.select(F.col("r_prop_id").alias("prop_id"), F.col("l_zcta").alias("zcta"),
+                                          F.col("overlap_area").alias("inside")))
+    totals = parcels.groupBy("prop_id").agg(F.sum("area").alias("total")).where("total > 0")
+    share = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("inside") / F.col("total")))
+    return (inside.groupBy("prop_id", "zcta").agg(F.sum("inside").alias("inside")).join(totals, "prop_id")
+            .select("prop_id", "zcta", share.alias("share")))
+
+
+def main_region(shares: DataFrame) -> DataFrame:
+    """The region that holds most of each parcel; ties to the smallest ``zcta``."""
+    return top1(shares.where(_rounded("share") > 0), ["prop_id"], [(_rounded("share"), False), ("zcta", True)])
+
+
+def home_buildings(fractions: DataFrame, homes: DataFrame, min_share: float) -> DataFrame:
+    """Buildings of each home: those of which at least ``min_share`` lies on its parcel."""
+    return (fractions.where(_rounded() >= min_share).join(homes.select("prop_id"), "prop_id", "left_semi")
+            .select("prop_id", "element_type", "osmid"))
+
+
+def block_links(owned: DataFrame, footprints: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between homes that share a building or whose buildings touch.
+
+    The smallest home of a building stands for it, so a long row under one outline gives one link a home,
+    not one a pair.
+    """
+    buildings = owned.groupBy("element_type", "osmid").agg(F.min("prop_id").alias("home"))
+    shared = owned.join(buildings, ["element_type", "osmid"]).select(F.col("prop_id").alias("a"), F.col("home").alias("b"))
+    shapes = footprints.join(buildings, ["element_type", "osmid"])
+    near = candidate_pairs(shapes, shapes, suggested_cell_size(shapes), ["home"], ["home"]).where("l_home < r_home")
+    return shared.unionByName(exact_pairs(near).select(F.col("l_home").alias("a"), F.col("r_home").alias("b")))
+
+
+def home_blocks(owned: DataFrame, components: DataFrame) -> DataFrame:
+    """Per home: its buildings, and the block of attached homes it belongs to."""
+    homes = (owned.groupBy("prop_id").agg(F.count("*").alias("buildings"))
+             .join(components.select(F.col("node").alias("prop_id"), "root"), "prop_id", "left")
+             .select("prop_id", "buildings", F.coalesce("root", "prop_id").alias("block_id")))
+    sizes = homes.groupBy("block_id").agg(F.count("*").alias("block_homes"))
+    return homes.join(sizes, "block_id").select(
+        "prop_id", "buildings", "block_id", "block_homes",
+        F.when(F.col("block_homes") > 1, ATTACHED).otherwise(DETACHED).alias("building_type"))
+
+
 def unlinked_parcels(parcels: DataFrame, properties: DataFrame) -> DataFrame:
     """Parcels with no account, or with one that no property has; ``has_account`` tells which.
 

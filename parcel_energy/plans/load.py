@@ -192,6 +192,11 @@ def model_meter_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.scaling(_typical(spark, data_dir))
 
 
+def unmetered_zip_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ZIP's load as other ZIPs' meters correct the model, beside its own meters where it has any."""
+    return ld.borrowed_correction(model_common_year(spark, data_dir), _typical(spark, data_dir))
+
+
 def calibration_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best mix of archetypes per meter group, with its error and the least error possible."""
     typical, profiles = _typical(spark, data_dir), _profiles(spark, data_dir)

@@ -835,6 +835,38 @@ FROM p WHERE prop_id IS NULL OR prop_id NOT IN (SELECT prop_id FROM k) GROUP BY
 """
 
 
+# Every home beside every other of its neighbourhood and vintage.
+APPRAISAL_COMPARABLES_SQL = f"""
+WITH s AS ({SINGLE_FAMILY_SUMMARY_SQL}), k AS ({_HOME_KEYS_SQL}),
+h AS (SELECT prop_id, s.hood_cd, k.vintage, s.main_area, s.appraised_val / s.main_area AS value
+      FROM k JOIN s USING (prop_id)
+      WHERE k.vintage IS NOT NULL AND s.hood_cd IS NOT NULL AND s.appraised_val IS NOT NULL AND s.main_area > 0),
+r AS (SELECT a.prop_id, b.prop_id AS other, b.value,
+             row_number() OVER (PARTITION BY a.prop_id ORDER BY abs(a.main_area - b.main_area), b.prop_id) AS place
+      FROM h a JOIN h b ON a.hood_cd = b.hood_cd AND a.vintage = b.vintage AND a.prop_id <> b.prop_id),
+c AS (SELECT prop_id, list(other ORDER BY place) AS others, median(value) AS middle FROM r WHERE place <= 5 GROUP BY prop_id)
+SELECT h.prop_id, hood_cd, vintage, value AS value_per_sqft, coalesce(others, []) AS comparables,
+       middle AS median_per_sqft, CASE WHEN middle <> 0 THEN value / middle END AS ratio
+FROM h LEFT JOIN c USING (prop_id)
+"""
+
+# Every ZIP beside all others, hour by hour.
+UNMETERED_ZIP_LOAD_SQL = f"""
+WITH t AS ({TYPICAL_YEAR_SQL}), model AS ({MODEL_COMMON_YEAR_SQL}),
+g AS (SELECT zip, count(DISTINCT spid) AS groups FROM t GROUP BY zip),
+m AS (SELECT t.zip, t.ts, CASE WHEN count(metered_typical) = any_value(groups) THEN sum(metered_typical) END AS metered_kwh
+      FROM t JOIN g USING (zip) GROUP BY t.zip, t.ts),
+r AS (SELECT situs_zip, model.ts, modelled_kwh, metered_kwh
+      FROM model LEFT JOIN m ON m.zip = model.situs_zip AND m.ts = model.ts),
+k AS (SELECT * FROM r WHERE modelled_kwh IS NOT NULL AND metered_kwh IS NOT NULL),
+o AS (SELECT r.situs_zip, r.ts, count(*) AS n, sum(k.metered_kwh) / nullif(sum(k.modelled_kwh), 0) AS factor
+      FROM r JOIN k ON k.ts = r.ts AND k.situs_zip <> r.situs_zip GROUP BY r.situs_zip, r.ts)
+SELECT r.situs_zip, r.ts, modelled_kwh, metered_kwh, coalesce(n, 0) AS reference_zips, factor,
+       modelled_kwh * factor AS estimated_kwh
+FROM r LEFT JOIN o ON o.situs_zip = r.situs_zip AND o.ts = r.ts
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -865,6 +897,8 @@ def oracle_queries() -> dict[str, str]:
         "home_attribute_counts": HOME_ATTRIBUTE_COUNTS_SQL,
         "archetype_shares": ARCHETYPE_SHARES_SQL,
         "archetype_assignment": ARCHETYPE_ASSIGNMENT_SQL,
+        "appraisal_comparables": APPRAISAL_COMPARABLES_SQL,
+        "unmetered_zip_load": UNMETERED_ZIP_LOAD_SQL,
         "zip_load": ZIP_LOAD_SQL,
         "zip_cooling_load": ZIP_COOLING_LOAD_SQL,
         "zip_load_pick_uncertainty": ZIP_LOAD_PICK_UNCERTAINTY_SQL,

@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from parcel_energy.plans import appraisal, energy_map, load, matching, spatial
+from parcel_energy.plans import appraisal, energy_map, load, matching, neighbours, spatial
 from parcel_energy.plans.oracles import oracle_queries
 from tests.helpers import assert_same_rows, duckdb_result
 
-MODULES = [appraisal, load, matching, spatial, energy_map]
+MODULES = [appraisal, load, matching, spatial, energy_map, neighbours]
 
 
 def _job(name):
