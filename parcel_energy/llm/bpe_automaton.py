@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from parcel_energy.llm.common import bound_batches, per_worker
+from parcel_energy.llm.common import bound_batches, per_worker, with_results
 
 #: A worker's caches drop their older half at this size; longer words are not kept.
 CACHE_SIZE = 200_000
@@ -289,7 +289,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, tokenizer_file: str) -> D
         np.cumsum([len(e) // 4 for e in encoded], out=offsets[1:])
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
 
-    return docs.withColumn("ids", ids("text"))
+    return with_results(docs, ids=ids("text"))
 
 
 def decode_ids(spark: SparkSession, encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -305,7 +305,7 @@ def decode_ids(spark: SparkSession, encoded: DataFrame, tokenizer_file: str) ->
         np.cumsum(ids.value_lengths().to_numpy(), out=offsets[1:])
         return pa.compute.binary_join(pa.ListArray.from_arrays(pa.array(offsets), labels.value.take(ids.flatten())), " ")
 
-    return encoded.withColumn("decoded", decoded("ids"))
+    return with_results(encoded, decoded=decoded("ids"))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,19 @@ def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def with_results(df: DataFrame, **results: Column) -> DataFrame:
+    """``df`` with the columns ``results``; a column of ``df`` of the same name is kept as ``<name>_input``."""
+    taken, names = {c.lower() for c in [*df.columns, *results]}, {}
+    for name in df.columns:
+        if name.lower() in results:
+            names[name] = f"{name}_input"
+            while names[name].lower() in taken:
+                names[name] += "_input"
+            taken.add(names[name].lower())
+    return df.select(*(F.col(f"`{c}`").alias(names.get(c, c)) for c in df.columns),
+                     *(column.alias(name) for name, column in results.items()))
+
+
 def text_blocks(texts: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Runs of whole texts of about ``limit`` bytes, each with its first row; a null is an empty text."""
     if isinstance(texts, pa.ChunkedArray):

@@ -12,13 +12,16 @@ are ignored.  Positions count code points, ends exclusive.
 
 from __future__ import annotations
 
+import os
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from parcel_energy.llm.common import saved
+from parcel_energy.llm.common import saved, with_results
+from parcel_energy.session import output_root
+from parcel_energy.sources.versioned import path_exists
 
 
 class Rule(NamedTuple):
@@ -78,7 +81,7 @@ def scan_versions(spark: SparkSession, versions: DataFrame, ledger: DataFrame |
     The first result has the columns of ``versions`` without the text, ``blob`` and
     ``findings``: all spans with their kind, by start, then in the order of ``rules``.
     """
-    addressed = versions.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("blob", F.sha2("text", 256))
+    addressed = with_results(versions.withColumn("text", F.coalesce("text", F.lit(""))), blob=F.sha2("text", 256), findings=F.lit(None))
     known = ledger if ledger is not None else spark.createDataFrame([], LEDGER)
     blobs = addressed.select("blob", "text").dropDuplicates(["blob"])
     if ledger is None:
@@ -93,14 +96,25 @@ def scan_versions(spark: SparkSession, versions: DataFrame, ledger: DataFrame |
     current = known.unionByName(new).where(F.col("version").isin([r.version for r in rules]) & (F.size("spans") > 0))
     found = (current.select("blob", "kind", order[F.col("version")].alias("rule"), F.inline("spans"))
              .groupBy("blob").agg(F.array_sort(F.collect_set(F.struct("start", "rule", "end", "kind"))).alias("findings")))
-    paths = addressed.drop("text").join(found, "blob", "left")
+    paths = addressed.drop("text", "findings").join(found, "blob", "left")
     return paths, new
 
 
+def scan_with_ledger(spark: SparkSession, versions: DataFrame, path: str) -> DataFrame:
+    """Findings of every row of ``versions``; the ledger at ``path`` keeps what was scanned, for all later runs.
+
+    New rows are only ever added.  Should two runs add the same pair, the findings stay the same.
+    """
+    ledger = spark.read.schema(LEDGER).parquet(path) if path_exists(spark, path) else None
+    found, new = scan_versions(spark, versions, ledger)
+    new.write.mode("append").parquet(path)
+    return found
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, by kind and position."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    paths, _ = scan_versions(spark, docs)
+    paths = scan_with_ledger(spark, docs, os.path.join(output_root(spark), "secret-ledger"))
     findings = F.coalesce("findings", F.array())
     count = lambda kind: F.size(F.filter(findings, lambda f: f["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     spans = F.concat_ws(",", F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])))

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from parcel_energy.llm.common import with_results
+
 SHARDS = 16
 #: Rows that are numbered in one sort; the number of such blocks grows with the table.
 BLOCK_ROWS = 50_000
@@ -40,8 +42,8 @@ def with_slots(df: DataFrame, shard: str, spread: Column, rows: int) -> DataFram
     before = Window.partitionBy(shard).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(shard, "_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     place = F.row_number().over(Window.partitionBy(shard, "_block").orderBy(spread)) - 1
-    return (placed.withColumn("_place", place).join(starts, [shard, "_block"])
-            .withColumn("slot", (F.col("_start") + F.col("_place")).cast("bigint"))
+    numbered = placed.withColumn("_place", place).join(starts, [shard, "_block"])
+    return (with_results(numbered, slot=(F.col("_start") + F.col("_place")).cast("bigint"))
             .drop("_block", "_place", "_start"))
 
 

@@ -2,9 +2,9 @@
 
 No piece of the model spans a space that follows another character, so a text's
 count is the sum over its chunks: a run of spaces with the characters up to the
-next space.  Each task first counts its chunks; the most frequent ones overall
-are encoded once and broadcast as a table of lengths.  Other chunks are encoded
-where they occur and kept in the worker's own cache.
+next space.  Frequent chunks, those that the model's vocabulary lists as whole words, are
+encoded once and broadcast as a table of lengths.  Other chunks are encoded where they
+occur and kept in the worker's own cache.
 
 Defined results: null counts as the empty text, which has no tokens; repeated rows
 are counted each; an empty table gives an empty result; further columns are ignored.
@@ -15,19 +15,16 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections import Counter
-from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcel_energy.llm.common import bound_batches, per_worker
+from parcel_energy.llm.common import bound_batches, per_worker, with_results
 
-#: Entries of the broadcast table; each task reports as many of its own most frequent chunks.
-TABLE_SIZE = 50_000
-#: A worker's own cache starts anew at this size; longer chunks are not kept.
+#: A worker's own cache loses its older half at this size; longer chunks are not kept.
 CACHE_SIZE = 400_000
 LONGEST_KEPT = 64
 LONG_TEXT = 4096
@@ -60,27 +57,21 @@ class ChunkLengths(dict):
         length = len(self.model.encode(chunk)) if chunk else self.single_space
         if len(chunk) <= LONGEST_KEPT:
             if len(self) >= CACHE_SIZE:
-                self.clear()
+                for old in list(islice(self, CACHE_SIZE // 2)):
+                    del self[old]
             self[chunk] = length
         return length
 
 
-def frequent_chunks(docs: DataFrame, size: int = TABLE_SIZE) -> list[str]:
-    """The chunks that occur most often over all texts, from one bounded summary per task."""
-    def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                seen.update(chunks(text.as_py()))
-            if len(seen) > 10 * size:
-                seen = Counter(dict(seen.most_common(5 * size)))
-        top = [(c, n) for c, n in seen.most_common(size) if len(c) <= LONGEST_KEPT]
-        yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in top], pa.string()),
-                                          pa.array([n for _, n in top], pa.int64())], names=["chunk", "n"])
+def vocabulary_lengths(model: bytes) -> dict[str, int]:
+    """Tokens of every chunk that is an entry of the model's own vocabulary.
 
-    counted = docs.select("text").mapInArrow(summary, "chunk string, n bigint").groupBy("chunk").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "chunk").limit(size)
-    return top.toArrow()["chunk"].to_pylist()
+    These are the frequent words of the text that the vocabulary was made from, so no pass over the
+    documents is needed to choose them, and the table has at most one row an entry.
+    """
+    lengths = ChunkLengths(model, {})
+    pieces = (lengths.model.id_to_piece(i) for i in range(lengths.model.get_piece_size()))
+    return {p[1:]: lengths[p[1:]] for p in pieces if p.rfind("▁") == 0 and len(p) > 1}
 
 
 def count_tokens(spark: SparkSession, docs: DataFrame, model_file: str) -> DataFrame:
@@ -88,8 +79,7 @@ def count_tokens(spark: SparkSession, docs: DataFrame, model_file: str) -> DataF
     bound_batches(spark)
     with open(model_file, "rb") as f:
         model = f.read()
-    lengths = ChunkLengths(model, {})
-    table = spark.sparkContext.broadcast((model, {c: lengths[c] for c in frequent_chunks(docs)}))
+    table = spark.sparkContext.broadcast((model, vocabulary_lengths(model)))
     key = uuid.uuid4().hex
 
     @F.arrow_udf("bigint")
@@ -97,7 +87,7 @@ def count_tokens(spark: SparkSession, docs: DataFrame, model_file: str) -> DataF
         of = per_worker(key, lambda: ChunkLengths(*table.value)).__getitem__
         return pa.array((sum(map(of, chunks(text.as_py()))) for text in texts), pa.int64())
 
-    return docs.withColumn("n_tokens", n_tokens("text"))
+    return with_results(docs, n_tokens=n_tokens("text"))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from parcel_energy.llm.common import bound_batches, text_blocks
+from parcel_energy.llm.common import bound_batches, text_blocks, with_results
 from parcel_energy.llm.words import GRAM, Words, fingerprints, hash_words, prefix_hashes
 
 #: At most this many labelled rows are learnt from, those with the smallest hash of their id.
@@ -270,22 +270,28 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[
     return model, thresholds(counts)
 
 
-def with_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with ``toxicity`` (0 to 1) and ``rejected``, by the threshold of the row's ``lang``."""
+def _judgement(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> tuple[Column, Column]:
+    """The score of a row's ``text`` and the threshold of its ``lang``; without labels nothing is rejected."""
     bound_batches(spark)
     model, by_lang = fit(docs, labels)
     if model is None:
-        return docs.withColumns({"toxicity": F.lit(0.5), "rejected": F.lit(False)})
+        return F.lit(0.5), F.lit(float("inf"))
     threshold = F.lit(THRESHOLD)
     for lang, value in by_lang.items():
         threshold = F.when(F.col("lang") == lang, value).otherwise(threshold)
-    scored = docs.withColumn("toxicity", _scorer(spark, model)("text"))
-    return scored.withColumn("rejected", F.col("toxicity") >= threshold)
+    return _scorer(spark, model)("text"), threshold
+
+
+def with_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with ``toxicity`` (0 to 1) and ``rejected``, by the threshold of the row's ``lang``."""
+    score, threshold = _judgement(spark, docs, labels)
+    return with_results(with_results(docs, toxicity=score), rejected=F.col("toxicity") >= threshold)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier does not reject."""
-    return with_toxicity(spark, docs, labels).where("not rejected").select(docs.columns)
+    score, threshold = _judgement(spark, docs, labels)
+    return docs.where(score < threshold)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
