@@ -76,7 +76,8 @@ def near_pairs(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     ones = index.where("p = 32 or side = 1").select(packed, F.col("fingerprint").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
     once = (F.col("key") % 64 != 32) | (F.col("a") < F.col("b"))
-    return zeros.join(ones, "key").where(near & once).select("a", "b")
+    # Never broadcast: Spark takes the size of the stored fingerprints for that of their many keys.
+    return zeros.join(ones.hint("merge"), "key").where(near & once).select("a", "b")
 
 
 def near_groups(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
@@ -88,13 +89,13 @@ def near_groups(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE, di
     rows = saved(spark, with_fingerprints(docs, shingle), "fingerprints")
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key"))
     prints = saved(spark, rows.groupBy("fingerprint").agg(first.alias("least")), "distinct-fingerprints")
-    linked = connected_components(spark, near_pairs(prints.select("fingerprint"), distance))
+    linked = connected_components(spark, near_pairs(prints.select("fingerprint"), distance)).hint("merge")
     prints = saved(spark, prints.join(linked, prints["fingerprint"] == linked["node"], "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")), "linked-fingerprints")
     roots = prints.groupBy("root").agg(F.min("least").alias("keep"))
     # Stored first, the groups leave Spark free to split a common fingerprint in the join.
-    keepers = saved(spark, prints.join(roots, "root").select("fingerprint", "keep"), "near-groups")
-    return rows.join(keepers, "fingerprint")
+    keepers = saved(spark, prints.join(roots.hint("merge"), "root").select("fingerprint", "keep"), "near-groups")
+    return rows.join(keepers.hint("merge"), "fingerprint")
 
 
 def keep_one_of_near(spark: SparkSession, docs: DataFrame, shingle: int = SHINGLE,

@@ -4,6 +4,7 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
 from parcel_energy.operators.components import connected_components
 from parcel_energy.llm.simhash import fingerprint, keep_one_of_near, near_groups, near_pairs
@@ -49,6 +50,12 @@ def test_pairs_within_three_bits(spark):
     assert {frozenset((r["a"], r["b"])) for r in found} == expected
 
 
+def test_keys_and_groups_are_not_broadcast(spark, documents):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
+    for found in (near_pairs(prints), near_groups(spark, documents(["one text", "another"]))):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_chain_is_one_component(spark):
     order = list(range(40))
     random.Random(5).shuffle(order)
