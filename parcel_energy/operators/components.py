@@ -19,7 +19,8 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     Each round first links a node's larger neighbours to its smallest one, then a
     node and its smaller neighbours to the smallest.  Paths shorten by half or more, so
     the number of rounds grows with the logarithm of the longest path.  No node's
-    neighbours are ever gathered in one place.
+    neighbours are ever gathered in one place, and no links are broadcast: stored links
+    take far less room than in memory, which misleads Spark's size check.
     """
     edges = _stored(spark, links.where("a <> b").select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
@@ -27,10 +28,11 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.where("v > u").join(least.hint("merge"), "u").select(
+            F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         large = _stored(spark, large)
         least = large.groupBy("u").agg(F.min("v").alias("v"))
-        moved = large.join(least.withColumnRenamed("v", "m"), "u").where("v > m").select(
+        moved = large.join(least.withColumnRenamed("v", "m").hint("merge"), "u").where("v > m").select(
             F.col("v").alias("u"), F.col("m").alias("v"))
         edges = _stored(spark, moved.unionByName(least).distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
