@@ -125,7 +125,10 @@ def _model_vs_meter(spark: SparkSession, data_dir: str, remove_poor_matches: boo
 
     def build() -> DataFrame:
         series = _series(spark, data_dir)
-        model = ld.model_common_year(_zip_load(spark, data_dir, remove_poor_matches))
+        # Most ZIP texts on record have no meters.
+        homes = _assigned(spark, data_dir, remove_poor_matches).join(
+            series.select(F.col("zip").alias("situs_zip")).distinct(), "situs_zip", "left_semi")
+        model = ld.model_common_year(ld.zip_load(_profiles(spark, data_dir), homes))
         return ld.model_vs_meter(ld.year_overlay(series), series, model)
 
     return staged(spark, data_dir, name, build)
