@@ -46,3 +46,15 @@ def test_no_row_per_zip_archetype_and_hour(spark):
     found = ld.zip_load(profiles, homes)
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in found.collect()] == [("70000", datetime(2018, 1, 1, 1), 4.0, 2, 2)]
+
+
+def test_zips_without_meters_are_not_in_windows(spark):
+    hour = datetime(2020, 1, 1)
+    model = spark.createDataFrame([("a", hour, 2.0), ("b", hour, 4.0), ("c", hour, 8.0)],
+                                  "situs_zip string, ts timestamp_ntz, modelled_kwh double")
+    typical = spark.createDataFrame([(1, "a", hour, 3.0), (2, "b", hour, 9.0)],
+                                    "spid bigint, zip string, ts timestamp_ntz, metered_typical double")
+    found = ld.borrowed_correction(model, typical)
+    assert "LeftAnti" in found._jdf.queryExecution().executedPlan().toString()
+    assert {r["situs_zip"]: (r["metered_kwh"], r["reference_zips"], r["estimated_kwh"]) for r in found.collect()} == {
+        "a": (3.0, 1, 2.0 * 9 / 4), "b": (9.0, 1, 4.0 * 3 / 2), "c": (None, 2, 8.0 * 12 / 6)}
