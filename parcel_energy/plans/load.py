@@ -205,8 +205,9 @@ def calibration_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     typical, profiles = _typical(spark, data_dir), _profiles(spark, data_dir)
     archetypes = staged(spark, data_dir, "metered_archetypes",
                         lambda: cal.metered_archetypes(typical, _assigned(spark, data_dir), profiles))
-    hours = staged(spark, data_dir, "calibration_hours", lambda: cal.calibration_hours(typical, archetypes, profiles))
-    return staged(spark, data_dir, "calibrated_mix", lambda: cal.calibrated_mix(hours, archetypes))
+    blocks = staged(spark, data_dir, "profile_blocks", lambda: cal.profile_blocks(profiles, archetypes))
+    loads = staged(spark, data_dir, "load_blocks", lambda: cal.load_blocks(typical))
+    return staged(spark, data_dir, "calibrated_mix", lambda: cal.calibrated_mix(loads, blocks, archetypes))
 
 
 def archetype_mix_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,12 @@
 import itertools
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from parcel_energy.operators import calibration as cal
 from parcel_energy.operators.calibration import least_error, nonnegative_weights
+from parcel_energy.operators.load import TOTAL_ELECTRICITY
 from parcel_energy.plans import load
 
 
@@ -67,3 +70,31 @@ def test_meter_groups_are_fitted(spark, data_root, folder):
         assert all(r.calibrated_homes >= 0 and r.assigned_homes > 0 for r in mine)
         assert {r.hours for r in mine} == {len(y)} and all(np.isclose(r.rmse, error, rtol=1e-6) for r in mine)
         assert error <= 1.01 * max(best_by_trying(x, y), 1e-9) if len(mine) <= 12 else error <= 1.01 * mine[0].least_rmse
+
+
+def test_many_archetypes_are_stored_once_and_fitted_in_rounds(spark):
+    """Groups share the stored profiles, and archetypes left out at first still get their weight."""
+    archetypes, hours, groups = 150, 500, 3
+    rng = np.random.default_rng(5)
+    kwh = rng.random((archetypes, hours)) + rng.random(hours)
+    stamps = pd.date_range("2018-01-10 01:00", periods=hours, freq="h")
+    profiles = pd.DataFrame({"bldg_id": np.repeat(np.arange(archetypes), hours), "timestamp": np.tile(stamps, archetypes),
+                             TOTAL_ELECTRICITY: kwh.ravel()}).drop(index=7 * hours + 20)
+    # Few homes have the archetypes that make up the load.
+    homes = pd.DataFrame([("70000", i) for i in range(archetypes) for _ in range(1 if i >= 140 else 2)], columns=["situs_zip", "selected_bldg_id"])
+    load_of = [kwh[140:].T @ rng.random(10) * 50 + rng.normal(size=hours) for _ in range(groups)]
+    typical = pd.DataFrame({"spid": np.repeat(np.arange(groups), hours), "zip": "70000",
+                            "ts": np.tile([t.replace(year=1904) for t in stamps], groups), "metered_typical": np.concatenate(load_of)})
+    profiles, homes, typical = map(spark.createDataFrame, (profiles, homes, typical))
+    members = cal.metered_archetypes(typical, homes, profiles).localCheckpoint()
+    blocks, loads = cal.profile_blocks(profiles, members).localCheckpoint(), cal.load_blocks(typical).localCheckpoint()
+    assert blocks.selectExpr("sum(size(profile))").first()[0] == archetypes * hours - 1
+    assert loads.selectExpr("sum(size(load))").first()[0] == groups * hours
+    rows = cal.calibrated_mix(loads, blocks, members).toPandas().sort_values(["spid", "bldg_id"])
+    # Neither the closing stamp nor the hour that one archetype lacks is used.
+    used = np.delete(np.arange(hours - 1), 20)
+    assert len(rows) == groups * archetypes and set(rows.hours) == {len(used)}
+    for spid, mine in rows.groupby("spid"):
+        error = np.sqrt(np.mean((load_of[spid] - mine.calibrated_homes.to_numpy() @ kwh)[used] ** 2))
+        assert (mine.calibrated_homes >= 0).all() and np.allclose(mine.rmse, error)
+        assert error <= 1.01 * mine.least_rmse.iloc[0] and error < 1.1
