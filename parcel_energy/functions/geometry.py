@@ -50,11 +50,12 @@ def bounds(geom: str) -> list[Column]:
 
 def edges(geom: str) -> Column:
     """All ring segments, shells counter-clockwise and holes clockwise."""
-    seg = ("IF(({flip}), named_struct('x1', r[i+1].x, 'y1', r[i+1].y, 'x2', r[i].x, 'y2', r[i].y), "
+    seg = ("IF(flip, named_struct('x1', r[i+1].x, 'y1', r[i+1].y, 'x2', r[i].x, 'y2', r[i].y), "
            "named_struct('x1', r[i].x, 'y1', r[i].y, 'x2', r[i+1].x, 'y2', r[i+1].y))")
     flip = f"(k = 0 AND {_ring_area2('r')} < 0) OR (k > 0 AND {_ring_area2('r')} > 0)"
-    ring_edges = (f"transform(filter(sequence(0, greatest(size(r) - 2, 0)), i -> i < size(r) - 1), "
-                  f"i -> {seg.format(flip=flip)})")
+    # The direction is worked out once a ring, not once a segment.
+    ring_edges = (f"transform(array({flip}), flip -> transform(filter(sequence(0, greatest(size(r) - 2, 0)), i -> i < size(r) - 1), "
+                  f"i -> {seg}))[0]")
     return F.expr(f"flatten(flatten(transform({geom}.parts, poly -> transform(poly, (r, k) -> {ring_edges}))))")
 
 

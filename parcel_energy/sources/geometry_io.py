@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import struct
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -48,31 +48,35 @@ WKB_POINT, WKB_POLYGON, WKB_MULTIPOLYGON = 1, 3, 6
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once a row, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def geojson_geometry(text: Column, srid: int = MAP_SRID) -> Column:
     """A GeoJSON Polygon or MultiPolygon as a geometry struct; anything else is null.
 
     The result is null when the text does not parse, the type is another,
     a point lacks a coordinate, or there is no ring at all.
     """
-    kind = F.get_json_object(text, "$.type")
-    coords = F.get_json_object(text, "$.coordinates")
-    polygon = F.from_json(coords, "array<array<array<double>>>")
-    multi = F.from_json(coords, "array<array<array<array<double>>>>")
-    raw_parts = (F.when(kind == "Polygon", F.array(polygon))
-                 .when(kind == "MultiPolygon", multi))
-
     def as_point(p):
         return F.struct(F.try_element_at(p, F.lit(1)).alias("x"), F.try_element_at(p, F.lit(2)).alias("y"))
 
-    parts = F.transform(raw_parts, lambda poly: F.transform(poly, lambda ring: F.transform(ring, as_point)))
-    points = F.flatten(F.flatten(parts))
-    rings = F.flatten(parts)
-    usable = (parts.isNotNull() & (F.size(rings) > 0)
-              & ~F.exists(raw_parts, lambda poly: poly.isNull() | F.exists(
-                  poly, lambda ring: ring.isNull() | F.exists(ring, lambda p: p.isNull())))
-              & F.forall(points, lambda p: p["x"].isNotNull() & p["y"].isNotNull()))
-    return F.when(usable, F.struct(kind.alias("kind"), F.lit(srid).cast("int").alias("srid"),
-                                   parts.alias("parts")))
+    def shape(kind, raw_parts, parts):
+        usable = (parts.isNotNull() & (F.size(F.flatten(parts)) > 0)
+                  & ~F.exists(raw_parts, lambda poly: poly.isNull() | F.exists(
+                      poly, lambda ring: ring.isNull() | F.exists(ring, lambda p: p.isNull())))
+                  & F.forall(F.flatten(F.flatten(parts)), lambda p: p["x"].isNotNull() & p["y"].isNotNull()))
+        return F.when(usable, F.struct(kind.alias("kind"), F.lit(srid).cast("int").alias("srid"), parts.alias("parts")))
+
+    def read(kind, coords):
+        raw_parts = (F.when(kind == "Polygon", F.array(F.from_json(coords, "array<array<array<double>>>")))
+                     .when(kind == "MultiPolygon", F.from_json(coords, "array<array<array<array<double>>>>")))
+        return bound(raw_parts, lambda raw: bound(
+            F.transform(raw, lambda poly: F.transform(poly, lambda ring: F.transform(ring, as_point))),
+            lambda parts: shape(kind, raw, parts)))
+
+    return bound(F.get_json_object(text, "$.type"), lambda kind: read(kind, F.get_json_object(text, "$.coordinates")))
 
 
 # ---------------------------------------------------------------- WKB decode

@@ -153,3 +153,11 @@ def test_region_join_equals_the_edge_test_of_all_pairs(spark):
     found = sorted(map(tuple, sp.region_join(lots, regions, ["id"]).collect()))
     assert found == sorted(map(tuple, sp.spatial_join(lots, regions, ["id"], ["zcta"], cell=2.5).collect()))
     assert len(found) > 300
+
+
+def test_each_shape_text_is_parsed_once(spark):
+    """A shape's coordinates are read by one expression for each kind of shape, however often they are used."""
+    df = spark.createDataFrame([('{"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}',)], "text string")
+    parsed = df.select(gio.geojson_geometry(F.col("text")).alias("geometry"))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 2 and parsed.first().geometry.kind == "Polygon"
