@@ -4,8 +4,8 @@ An export is a text table with one record per line.  A layout row names a
 field, its declared datatype and its 1-based inclusive character range.  The
 reader cuts every field with ``substring``, trims spaces and tabs, turns blank
 text into null and parses the text into the type the layout declares.  The
-whole reader is one narrow ``select``: no shuffle, whole-stage code generated,
-so it scales with the number of input files.
+whole reader is narrow: no shuffle, whole-stage code generated, so it scales
+with the number of input files.
 
 Layouts are a few hundred rows of metadata.  They are collected to the driver
 once to build the projection; data rows never are.
@@ -136,10 +136,22 @@ def detail_fields() -> list[FieldSpec]:
     return specs
 
 
-def cut_field(line: Column, spec: FieldSpec) -> Column:
-    """Characters ``start``..``end`` of the line, trimmed; blank or absent is null."""
-    text = F.substring(line, spec.start, spec.end - spec.start + 1)
-    return F.nullif(F.btrim(text, F.lit(" \t")), F.lit(""))
+def cut_fields(lines: DataFrame, specs: list[FieldSpec], line_col: str = "line") -> DataFrame:
+    """The line as ``_line`` and the trimmed text of each field, in order, as ``_0``, ``_1`` and so on.
+
+    A field is characters ``start``..``end`` of the line; blank or absent is null.
+    Counting characters reads all text before the field, so lines whose characters
+    are single bytes are cut by bytes.
+    """
+    line = F.col(line_col)
+    single = F.length(line) == F.octet_length(line)
+    rows = lines.select(line.alias("_line"), F.when(single, line.cast("binary")).alias("_bytes"))
+
+    def text(spec: FieldSpec) -> Column:
+        by_bytes, by_characters = (F.substring(c, spec.start, spec.end - spec.start + 1) for c in ("_bytes", "_line"))
+        return F.nullif(F.btrim(F.coalesce(by_bytes.cast("string"), by_characters), F.lit(" \t")), F.lit(""))
+
+    return rows.select("_line", *[text(s).alias(f"_{i}") for i, s in enumerate(specs)])
 
 
 def repairs_sign(spec: FieldSpec) -> bool:
@@ -162,13 +174,12 @@ def parse_text(text: Column, spark_type: str) -> Column:
     raise ValueError(f"unknown field type {spark_type!r}")
 
 
-def field_value(line: Column, spec: FieldSpec, repair: bool = True, signed: bool = False) -> Column:
-    """The typed value of one field.
+def field_value(text: Column, spec: FieldSpec, repair: bool = True, signed: bool = False) -> Column:
+    """The typed value of one field's trimmed text.
 
     Value fields lose every ``00-`` before parsing, so ``0000-1234`` reads
     1234; with ``signed`` a zero-padded negative keeps its sign (-1234).
     """
-    text = cut_field(line, spec)
     if repair and repairs_sign(spec):
         if signed:
             text = F.regexp_replace(text, r"^0*-", "-")
@@ -178,18 +189,16 @@ def field_value(line: Column, spec: FieldSpec, repair: bool = True, signed: bool
 
 def scan_fields(lines: DataFrame, specs: list[FieldSpec], line_col: str = "line") -> DataFrame:
     """Untyped scan: one trimmed string column per field, in layout order."""
-    line = F.col(line_col)
-    return lines.select(*[cut_field(line, s).alias(s.name) for s in specs])
+    return cut_fields(lines, specs, line_col).select(*[F.col(f"_{i}").alias(s.name) for i, s in enumerate(specs)])
 
 
 def read_export(lines: DataFrame, specs: list[FieldSpec], line_col: str = "line",
                 repair: bool = True, keep_line: bool = False, signed: bool = False) -> DataFrame:
     """Typed scan: one column per field, parsed to its layout type."""
-    line = F.col(line_col)
-    cols = [field_value(line, s, repair, signed).alias(s.name) for s in specs]
+    cols = [field_value(F.col(f"_{i}"), s, repair, signed).alias(s.name) for i, s in enumerate(specs)]
     if keep_line:
-        cols.append(line.alias("_line"))
-    return lines.select(*cols)
+        cols.append(F.col("_line"))
+    return cut_fields(lines, specs, line_col).select(*cols)
 
 
 def parse_failures(lines: DataFrame, specs: list[FieldSpec], file_name: str,
@@ -199,14 +208,14 @@ def parse_failures(lines: DataFrame, specs: list[FieldSpec], file_name: str,
     One scan of the lines; failures are exploded and counted with a partial
     aggregation, so the shuffle carries one row per field and partition.
     """
-    line = F.col(line_col)
     numeric = [s for s in specs if s.is_numeric]
+    texts = [F.col(f"_{i}") for i in range(len(numeric))]
     checks = F.array(*[
-        F.struct(F.lit(s.name).alias("field_name"), cut_field(line, s).alias("text"),
-                 (cut_field(line, s).isNotNull() & field_value(line, s, repair).isNull()).alias("failed"))
-        for s in numeric
+        F.struct(F.lit(s.name).alias("field_name"), text.alias("text"),
+                 (text.isNotNull() & field_value(text, s, repair).isNull()).alias("failed"))
+        for s, text in zip(numeric, texts)
     ])
-    failed = lines.select(F.explode(F.filter(checks, lambda c: c["failed"])).alias("c"))
+    failed = cut_fields(lines, numeric, line_col).select(F.explode(F.filter(checks, lambda c: c["failed"])).alias("c"))
     return (failed.groupBy(F.col("c.field_name").alias("field_name"))
             .agg(F.count(F.lit(1)).alias("failures"), F.min("c.text").alias("example"))
             .select(F.lit(file_name).alias("file_name"), "field_name", "failures", "example"))

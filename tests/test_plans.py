@@ -4,6 +4,7 @@ no row-at-a-time Python UDFs, and filters reach the Parquet scan."""
 import pytest
 
 from parcel_energy.plans import appraisal, load, matching, spatial
+from parcel_energy.sources import fixed_width as fw
 
 HEAVY = {
     "single_family_summary": appraisal.summary_frame,
@@ -35,3 +36,10 @@ def test_year_filter_pushed_to_scan(spark, small_dir):
     assert "EqualTo(prop_val_yr,2023)" in scan.split("PushedFilters:")[1]
     assert "ReadSchema: struct<prop_val_yr:int,imprv_id:bigint,imprv_det_type_cd:string,yr_built:int," \
            "imprv_det_area:bigint>" in scan
+
+
+def test_fields_are_cut_once_and_by_bytes(spark):
+    line = spark.createDataFrame([("  12",)], "line string")
+    parsed = fw.read_export(line, [fw.FieldSpec("imprv_val", 1, 4, "double")])
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("substring(") == 2 and "as binary" in plan, plan

@@ -25,6 +25,13 @@ def test_fixed_width_fields(spark):
     assert rows[0].asDict() == {"code": "095", "far": None, "blank": None}
 
 
+def test_fields_count_characters(spark):
+    specs = [fw.FieldSpec("street", 1, 5, "string"), fw.FieldSpec("number", 6, 8, "int")]
+    lines = spark.createDataFrame([("PEÑA  12",), ("PENA  12",), ("日本 \U0001f3e0  7",), ("PEÑ",), (None,)], "line string")
+    assert [tuple(r) for r in fw.read_export(lines, specs).collect()] == [
+        ("PEÑA", 12), ("PENA", 12), ("日本 \U0001f3e0", 7), ("PEÑ", None), (None, None)]
+
+
 def test_detail_area_and_values(spark):
     line = " " * 93 + "1234.7".rjust(15) + "0000-1234".rjust(14)
     row = fw.read_export(spark.createDataFrame([(line,)], "line string"), fw.detail_fields(),
